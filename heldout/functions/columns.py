@@ -28,7 +28,7 @@ def col_of(c: str | Column) -> Column:
 
 def strip_trailing_tabs(c: str | Column) -> Column:
     """Remove trailing tab characters only (a CR before them is kept)."""
-    return F.regexp_replace(col_of(c), r"\t+\z", "")
+    return F.rtrim(col_of(c), F.lit("\t"))
 
 
 def tab_fields(value: str | Column) -> Column:

@@ -19,7 +19,7 @@ from heldout.functions.columns import (
     strict_count,
     tab_fields,
 )
-from heldout.operators.sizing import small_enough_to_broadcast
+from heldout.operators.sizing import small_enough_to_broadcast, spread_small_input
 
 RECORD_COLUMNS = ["line_id", "corpus", "w1", "w2", "w3", "year", "occurrences"]
 
@@ -30,9 +30,15 @@ BAD_COUNT = "bad_count"
 
 
 def _parsed_parts(lines: DataFrame) -> DataFrame:
-    fields = tab_fields("value")
-    return lines.withColumn("_fields", fields).withColumn(
-        "_tokens", space_tokens(F.get(F.col("_fields"), 0)))
+    """Lines with their tab fields, n-gram tokens and strict count.
+
+    The tab fields come out of a one-row generator: filters on the parsed
+    values (well formed, valid count) then stay above it, instead of being
+    pushed down and re-splitting every line once per condition.
+    """
+    split = lines.select("*", F.explode(F.array(tab_fields("value"))).alias("_fields"))
+    return split.select("*", space_tokens(F.get(F.col("_fields"), 0)).alias("_tokens"),
+                        strict_count(F.get(F.col("_fields"), 2)).alias("_count"))
 
 
 def parse_records(lines: DataFrame) -> DataFrame:
@@ -54,7 +60,7 @@ def parse_records(lines: DataFrame) -> DataFrame:
         F.when(ok, F.get("_tokens", 1)).alias("w2"),
         F.when(ok, F.get("_tokens", 2)).alias("w3"),
         F.when(ok, F.get("_fields", 1)).alias("year"),
-        F.when(ok, strict_count(F.get("_fields", 2))).alias("occurrences"),
+        F.when(ok, F.col("_count")).alias("occurrences"),
         ok.alias("well_formed"),
     )
 
@@ -74,7 +80,7 @@ def bad_line_reasons(lines: DataFrame) -> DataFrame:
     reason = (
         F.when(F.size("_fields") < 3, F.lit(TOO_FEW_FIELDS))
         .when(F.size("_tokens") < 3, F.lit(TOO_FEW_WORDS))
-        .when(strict_count(F.get("_fields", 2)).isNull(), F.lit(BAD_COUNT))
+        .when(F.col("_count").isNull(), F.lit(BAD_COUNT))
     )
     return (parts.select("line_id", "source_file", "value", reason.alias("reason"))
             .where(F.col("reason").isNotNull()))
@@ -132,12 +138,9 @@ def document_trigrams(docs: DataFrame, text_col: str = "text", id_col: str = "do
     and everything else is kept as is.  Every three adjacent tokens form one
     occurrence (so ``k`` tokens give ``k - 2``); ``year = 2000 + id % 20``.
     """
-    if min_partitions is None:
-        min_partitions = docs.sparkSession.sparkContext.defaultParallelism
-    if docs.rdd.getNumPartitions() < min_partitions:
-        # A document file is often one row group; spread the documents before
-        # the expansion into trigrams so every core gets a share of the text.
-        docs = docs.repartition(min_partitions)
+    # A document file is often one row group; spread the documents before
+    # the expansion into trigrams so every core gets a share of the text.
+    docs = spread_small_input(docs, min_partitions)
     tokens = F.filter(F.split(F.col(text_col), r"[ \t\n\r]+"), lambda t: t != F.lit(""))
     tokenized = docs.select(
         *by,

@@ -79,3 +79,17 @@ def join_keys_null_safe(left: DataFrame, right: DataFrame, keys, how: str = "inn
     cond = [left[k].eqNullSafe(tagged[f"_k_{k}"]) for k in keys]
     joined = left.join(tagged, on=cond, how=how)
     return joined.drop(*[f"_k_{k}" for k in keys])
+
+
+def spread_small_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan with fewer partitions than cores (a file of one or two row groups).
+
+    A large input already arrives in many splits and is returned unchanged;
+    a small one is hash-partitioned on all its columns, which is deterministic
+    on retry without the local sort a round-robin repartition needs.
+    """
+    if min_partitions is None:
+        min_partitions = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < min_partitions:
+        return df.repartition(min_partitions, *[F.col(c) for c in df.columns])
+    return df

@@ -32,7 +32,7 @@ from heldout.operators.records import (
     filter_stopwords,
 )
 from heldout.operators.saved_counts import audit_saved_counts, combine_batches, compare_models
-from heldout.operators.sizing import materialize, scratch_path
+from heldout.operators.sizing import materialize, scratch_path, spread_small_input
 from heldout.plans import jobs
 from heldout.plans.model import (
     CORPUS,
@@ -54,7 +54,8 @@ PUBLISHED_CORPUS_SIZE = 47_577_291
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    """One table of the folder, spread over the cores if its file has few row groups."""
+    return spread_small_input(spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet"))
 
 
 def _lines(spark, data_dir):
@@ -293,7 +294,7 @@ def quarantine_bad_model_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_new_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Saved counts with the counts of the n-gram lines merged in, by trigram."""
-    saved = load_saved_counts(spark, f"{data_dir.rstrip('/')}/saved_counts.parquet")
+    saved = spread_small_input(load_saved_counts(spark, f"{data_dir.rstrip('/')}/saved_counts.parquet"))
     return jobs.merge_new_counts_job(saved, None, _lines(spark, data_dir), _stops(spark, data_dir),
                                      scratch_path(spark, "merged"), scratch_path(spark, "merged-lines"))
 
