@@ -73,17 +73,25 @@ def model_line(df: DataFrame) -> F.Column:
 
 
 def write_model_text(model: DataFrame, path: str, single_file: bool = True,
-                     by: Sequence[str] = (), mode: str = "errorifexists") -> None:
+                     by: Sequence[str] = (), mode: str = "errorifexists",
+                     parts: int | None = None) -> None:
     """Write the model in model order as ``w1 w2 w3 TAB p`` lines.
 
     The rows are range-partitioned and sorted in parallel.  With
     ``single_file`` the sorted partitions are then concatenated in order by
-    one writer task (one file, or one file per ``by`` folder); otherwise every
-    partition writes its own part file and reading the part files in name
-    order gives the global order.  ``by`` columns become ``col=value``
+    one writer task (one file, or one file per ``by`` folder).  Otherwise the
+    rows go to ``parts`` range partitions (default: the shuffle partition
+    count), each written as its own part file, so reading the part files in
+    name order gives the global order.  ``by`` columns become ``col=value``
     folders.  The target must not exist unless ``mode`` says otherwise.
     """
-    ordered = sort_globally(model, model_order(by))
+    order = [k.column() for k in model_order(by)]
+    if single_file:
+        ordered = sort_globally(model, model_order(by))
+    else:
+        if parts is None:
+            parts = int(model.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        ordered = model.repartitionByRange(parts, *order).sortWithinPartitions(*order)
     lines = ordered.select(*by, model_line(ordered).alias("value"))
     if single_file:
         lines = lines.coalesce(1)
