@@ -76,7 +76,8 @@ def scan_ngram_text(spark: SparkSession, path: str, base: str | None = None) ->
     full name without it); ``line_no`` counts within each file.
     """
     lines = read_back_lines(spark, path, by=(), per_file=True)
-    name = F.col("_path")
+    # File paths come back as URIs; decode them to plain path names.
+    name = F.url_decode(F.col("_path"))
     if base is not None:
         jvm = spark.sparkContext._jvm
         qualified = jvm.org.apache.hadoop.fs.Path(base)
