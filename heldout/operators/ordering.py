@@ -3,14 +3,17 @@
 A window ``row_number() OVER (PARTITION BY w1, w2 ...)`` would send every row of
 a prefix to one task; one prefix can hold a large share of all rows.  Instead
 the rows are range-partitioned and sorted by the whole order key, so a hot
-prefix is cut across many partitions, and positions are numbered in two
-passes over the sorted partitions:
-
-1. every partition reports its row count and the first and last key of each
-   group level (one small row per partition);
-2. every partition numbers its rows locally, and a broadcast table of
-   per-partition offsets (computed from step 1) adds the rows of the same
-   group that sit in earlier partitions.
+prefix is cut across many partitions, and positions are numbered in one
+pass over the sorted partitions plus a small fix-up:
+
+1. every partition numbers its rows locally (an Arrow pass that carries run
+   lengths from batch to batch), and the numbered rows are written once;
+2. an aggregation by partition gives each partition's row count, first and
+   last key and last run length (one small row per partition), from which
+   windows over that small table compute how many rows of a partition's first
+   group sit in earlier partitions;
+3. a broadcast of that per-partition table adds those rows to the local
+   numbers.
 
 Groups must be leading columns of the order, so each group is a contiguous
 run of the sorted rows.
@@ -29,7 +32,8 @@ from pyspark import TaskContext, cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_schema
+
+from heldout.operators.sizing import materialize
 
 # The per-partition functions of this module run in Python workers.  Ship them
 # by value, so executors do not need this package installed.
@@ -91,39 +95,6 @@ def _run_numbers(batch: pa.RecordBatch, cols: Sequence[str], prev: tuple | None,
     return np.where(starts >= 0, idx - starts + 1, carried + idx + 1)
 
 
-def _boundary_summary(levels: dict[str, Sequence[str]], schema: T.StructType):
-    arrow_schema = to_arrow_schema(schema)
-
-    def summarize(batches):
-        pid = TaskContext.get().partitionId()
-        n = 0
-        first: dict[str, tuple] = {}
-        last: dict[str, tuple | None] = {name: None for name in levels}
-        last_len: dict[str, int] = {name: 0 for name in levels}
-        for batch in batches:
-            m = batch.num_rows
-            if m == 0:
-                continue
-            for name, cols in levels.items():
-                if name not in first:
-                    first[name] = _key_at(batch, cols, 0)
-                run = _run_numbers(batch, cols, last[name], last_len[name])
-                last_len[name] = int(run[-1])
-                last[name] = _key_at(batch, cols, m - 1)
-            n += m
-        if n == 0:
-            return
-        row = {"_pid": [pid], "_n": [n]}
-        for name, cols in levels.items():
-            for c, v in zip(cols, first[name]):
-                row[f"_f_{name}_{c}"] = [v]
-            for c, v in zip(cols, last[name]):
-                row[f"_l_{name}_{c}"] = [v]
-            row[f"_llen_{name}"] = [last_len[name]]
-        yield pa.RecordBatch.from_pydict(row, schema=arrow_schema)
-    return summarize
-
-
 def _local_numbers(levels: dict[str, Sequence[str]]):
     def number(batches):
         pid = TaskContext.get().partitionId()
@@ -167,19 +138,31 @@ def number_in_order(df: DataFrame, order: Sequence[OrderKey],
     for name, cols in levels.items():
         if list(cols) != order_names[:len(cols)]:
             raise ValueError(f"group of {name!r} must lead the order: {cols} vs {order_names}")
-    types = {f.name: f.dataType for f in df.schema.fields}
 
-    # Both passes below read this same sorted frame; their plans share one
-    # range exchange, so they see exactly the same partitions.
-    sorted_rows = sort_globally(df, order)
+    # One pass over the sorted partitions numbers rows locally; the result is
+    # written once, so the per-partition summary and the final fix-up read the
+    # same rows without sorting or numbering them again.
+    local_schema = T.StructType(df.schema.fields + [
+        T.StructField("_pid", T.IntegerType()), T.StructField("_pos", T.LongType())] + [
+        T.StructField(f"_lr_{name}", T.LongType()) for name in levels])
+    numbered = materialize(
+        sort_globally(df, order).mapInArrow(_local_numbers(levels), local_schema), "numbered")
 
-    summary_fields = [T.StructField("_pid", T.IntegerType()), T.StructField("_n", T.LongType())]
+    # First and last key of every partition, and the length of its last run.
+    ends = [F.count(F.lit(1)).alias("_n")]
+    for name, cols in levels.items():
+        if cols:
+            key = F.struct(*[F.col(c).alias(c) for c in cols])
+            ends.append(F.min_by(key, "_pos").alias(f"_first_{name}"))
+            ends.append(F.max_by(key, "_pos").alias(f"_last_{name}"))
+        ends.append(F.max_by(f"_lr_{name}", "_pos").alias(f"_llen_{name}"))
+    summary = numbered.groupBy("_pid").agg(*ends)
+    flat = [F.col("_pid"), F.col("_n")]
     for name, cols in levels.items():
-        summary_fields += [T.StructField(f"_f_{name}_{c}", types[c]) for c in cols]
-        summary_fields += [T.StructField(f"_l_{name}_{c}", types[c]) for c in cols]
-        summary_fields.append(T.StructField(f"_llen_{name}", T.LongType()))
-    summary_schema = T.StructType(summary_fields)
-    summary = sorted_rows.mapInArrow(_boundary_summary(levels, summary_schema), summary_schema)
+        flat += [F.col(f"_first_{name}.{c}").alias(f"_f_{name}_{c}") for c in cols]
+        flat += [F.col(f"_last_{name}.{c}").alias(f"_l_{name}_{c}") for c in cols]
+        flat.append(F.col(f"_llen_{name}"))
+    summary = summary.select(*flat)
 
     # One row per partition: offsets, and for each level the carry of the
     # partition's first group from earlier partitions.  The windows below have
@@ -209,10 +192,6 @@ def number_in_order(df: DataFrame, order: Sequence[OrderKey],
         carries += [F.col(f"_f_{name}_{c}") for c in cols]
     fixups = summary.select("_pid", "_offset", *carries)
 
-    local_schema = T.StructType(df.schema.fields + [
-        T.StructField("_pid", T.IntegerType()), T.StructField("_pos", T.LongType())] + [
-        T.StructField(f"_lr_{name}", T.LongType()) for name in levels])
-    numbered = sorted_rows.mapInArrow(_local_numbers(levels), local_schema)
     # The fix-up table has one row per partition: a bounded broadcast.
     joined = numbered.join(F.broadcast(fixups), "_pid", "inner")
     extra = []
