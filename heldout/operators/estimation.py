@@ -99,7 +99,8 @@ def _with_size(classes: DataFrame, sizes: DataFrame, by: Sequence[str]) -> DataF
     if not by:
         # A global aggregate has exactly one row.
         return classes.crossJoin(F.broadcast(sizes))
-    return join_keys_null_safe(classes, sizes, by, "inner", broadcast_small=True)
+    # One row per model on the right: the planner broadcasts it.
+    return join_keys_null_safe(classes, sizes, by, "inner")
 
 
 def class_table(classes: DataFrame, sizes: DataFrame, by: Sequence[str] = ("corpus",),

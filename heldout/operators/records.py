@@ -19,7 +19,7 @@ from heldout.functions.columns import (
     strict_count,
     tab_fields,
 )
-from heldout.operators.sizing import small_enough_to_broadcast, spread_small_input
+from heldout.operators.sizing import spread_small_input
 
 RECORD_COLUMNS = ["line_id", "corpus", "w1", "w2", "w3", "year", "occurrences"]
 
@@ -107,9 +107,10 @@ def filter_stopwords(records: DataFrame, stop_words: DataFrame | Iterable[str],
             return records
         hit = F.col("w1").isin(words) | F.col("w2").isin(words) | F.col("w3").isin(words)
         return records.where(~hit)
-    # The stop list is a dimension table: broadcast it after checking its size,
-    # so the record side is never shuffled (and its hot keys never meet one task).
-    words = small_enough_to_broadcast(words)
+    # The stop list is a small dimension table read from files, so the planner
+    # knows its size and broadcasts it under the broadcast threshold: the
+    # record side is then never shuffled, and its hot keys never meet in one
+    # task.  A stop list above the threshold gets a sort-merge anti-join.
     kept = records
     for w in ("w1", "w2", "w3"):
         cond = [kept[c].eqNullSafe(words[c]) for c in by] + [kept[w] == words["word"]]
