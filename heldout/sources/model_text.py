@@ -9,6 +9,7 @@ text (``2.5E-7``, ``0.001``, ``0.0``).
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -79,12 +80,25 @@ def write_model_text(model: DataFrame, path: str, single_file: bool = True,
 
     The rows are range-partitioned and sorted in parallel.  With
     ``single_file`` the sorted partitions are then concatenated in order by
-    one writer task (one file, or one file per ``by`` folder).  Otherwise the
-    rows go to ``parts`` range partitions (default: the shuffle partition
-    count), each written as its own part file, so reading the part files in
-    name order gives the global order.  ``by`` columns become ``col=value``
-    folders.  The target must not exist unless ``mode`` says otherwise.
+    one writer task: one file, or one file per ``by`` group in a ``col=value``
+    folder.  Otherwise the rows go to ``parts`` range partitions (default: the
+    shuffle partition count), each written as its own part file, so reading
+    the part files in name order gives the global order.  The target must not
+    exist unless ``mode`` says otherwise.
     """
+    if single_file and by:
+        # The file writer would re-sort a partitioned write by the group
+        # columns and lose the order inside each file, so every group is
+        # written on its own.  There is one row per group here (corpora or
+        # languages), not one per trigram.
+        for group in model.select(*by).distinct().collect():
+            cond = F.lit(True)
+            for c in by:
+                cond = cond & F.col(c).eqNullSafe(F.lit(group[c]))
+            folder = "/".join(f"{c}={_folder_value(group[c])}" for c in by)
+            write_model_text(model.where(cond).drop(*by), f"{path.rstrip('/')}/{folder}",
+                             single_file=True, mode=mode)
+        return
     order = [k.column() for k in model_order(by)]
     if single_file:
         ordered = sort_globally(model, model_order(by))
@@ -101,6 +115,13 @@ def write_model_text(model: DataFrame, path: str, single_file: bool = True,
     writer.text(path)
 
 
+def _folder_value(value) -> str:
+    """A group value as a folder name, escaped like Spark's partition folders."""
+    if value is None:
+        return "__HIVE_DEFAULT_PARTITION__"
+    return quote(str(value), safe=" ")
+
+
 def read_back_lines(spark: SparkSession, path: str, by: Sequence[str] = (),
                     per_file: bool = False) -> DataFrame:
     """Lines of text files with their 1-based position in file-name order.

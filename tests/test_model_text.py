@@ -71,3 +71,21 @@ def test_counts_roundtrip_is_exact_and_refuses_existing_folder(spark, scratch):
     assert sorted(tuple(r) for r in load_counts(spark, path).collect()) == sorted(rows)
     with pytest.raises(Exception):
         save_counts(counts, path)
+
+
+@pytest.mark.parametrize("single_file", [True, False])
+def test_grouped_files_keep_order(spark, scratch, single_file):
+    import random
+    rnd = random.Random(5)
+    rows = [(rnd.choice(["he", "en"]), f"a{rnd.randint(0, 99):02d}", f"b{rnd.randint(0, 4)}", f"c{i:05d}",
+             rnd.randint(0, 9) / 10) for i in range(20000)]
+    df = spark.createDataFrame(rows, "corpus string, w1 string, w2 string, w3 string, p double").repartition(7)
+    path = os.path.join(scratch, "grouped")
+    write_model_text(df, path, single_file=single_file, by=("corpus",))
+    for corpus in ("he", "en"):
+        folder = os.path.join(path, f"corpus={corpus}")
+        files = glob.glob(os.path.join(folder, "part-*"))
+        assert (len(files) == 1) if single_file else (len(files) > 1)
+        expected = sorted((r for r in rows if r[0] == corpus), key=lambda r: (r[1], r[2], -r[4], r[3]))
+        got = [line.split("\t")[0] for line in read_files_in_name_order(folder)]
+        assert got == [f"{a} {b} {c}" for _, a, b, c, _ in expected]
