@@ -89,3 +89,30 @@ def test_grouped_files_keep_order(spark, scratch, single_file):
         expected = sorted((r for r in rows if r[0] == corpus), key=lambda r: (r[1], r[2], -r[4], r[3]))
         got = [line.split("\t")[0] for line in read_files_in_name_order(folder)]
         assert got == [f"{a} {b} {c}" for _, a, b, c, _ in expected]
+
+
+def java_text(x: float) -> str:
+    """Java's double text with the shortest round-trip digits, written out in Python."""
+    from decimal import Decimal
+    if x == 0.0:
+        return "0.0"
+    d = Decimal(repr(x))
+    sign = "-" if x < 0 else ""
+    if 1e-3 <= abs(x) < 1e7:
+        whole, _, frac = format(d.copy_abs(), "f").partition(".")
+        return f"{sign}{whole}.{frac.rstrip('0') or '0'}"
+    t = d.as_tuple()
+    digits = "".join(map(str, t.digits)).rstrip("0") or "0"
+    return f"{sign}{digits[0]}.{digits[1:] or '0'}E{len(t.digits) + t.exponent - 1}"
+
+
+def test_probability_text_is_shortest_java_form(spark):
+    import random
+    from pyspark.sql import functions as F
+    from heldout.functions.columns import java_double_text
+    rnd = random.Random(11)
+    values = [rnd.random() * 10 ** -rnd.randint(0, 12) for _ in range(20000)]
+    values += [k / (47577291 * m) for k in range(1, 60) for m in range(1, 60)] + [0.0, 1.0, 0.001, 1e-3 - 1e-19]
+    df = spark.createDataFrame([(v,) for v in values], "p double")
+    for row in df.select("p", java_double_text("p").alias("s")).collect():
+        assert row["s"] == java_text(row["p"]), row

@@ -48,3 +48,20 @@ def test_random_split_keeps_counts(spark, small_dir):
     a = sorted((r["corpus"], r["w1"], r["w2"], r["w3"], r["r"]) for r in coin.collect())
     b = sorted((r["corpus"], r["w1"], r["w2"], r["w3"], r["r"]) for r in fixed.collect())
     assert a == b
+
+
+def test_exported_parts_number_lines_in_model_order(spark, small_dir):
+    from heldout.plans.reference_sql import ORDER_MODEL_SQL
+    got = [tuple(r) for r in queries.export_ordered_model_parts(spark, small_dir).collect()]
+    want = frames.duckdb_rows(small_dir, f"SELECT corpus, w1, w2, w3, p, position AS line_no FROM ({ORDER_MODEL_SQL})",
+                              ["corpus", "w1", "w2", "w3", "p", "line_no"])
+    assert frames.diff(got, want) == ""
+
+
+def test_single_model_file_lines(spark, small_dir):
+    from heldout.plans.reference_sql import ESTIMATE_PROBABILITIES_JOB_SQL
+    got = [tuple(r) for r in queries.sink_model_tsv(spark, small_dir).select("line_no", "w1", "w2", "w3", "p").collect()]
+    want = frames.duckdb_rows(small_dir, f"""
+        SELECT row_number() OVER (ORDER BY w1, w2, p DESC, w3) AS line_no, w1, w2, w3, p
+        FROM ({ESTIMATE_PROBABILITIES_JOB_SQL})""", ["line_no", "w1", "w2", "w3", "p"])
+    assert frames.diff(got, want) == ""
