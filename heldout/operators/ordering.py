@@ -121,9 +121,34 @@ def _local_numbers(levels: dict[str, Sequence[str]]):
     return number
 
 
+# Groups of at most this many rows may be numbered by a window in one task.
+WINDOW_GROUP_ROWS = 1_000_000
+
+
+def largest_group(df: DataFrame, cols: Sequence[str]) -> tuple[int, int]:
+    """Rows in the largest group of ``cols`` and rows in all, from one aggregation.
+
+    The group sizes are combined partially in every task, so a hot group
+    never meets in one task here.
+    """
+    sizes = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_size"))
+    row = sizes.agg(F.max("_size").alias("largest"), F.sum("_size").alias("total")).first()
+    return int(row["largest"] or 0), int(row["total"] or 0)
+
+
+def _number_by_window(df: DataFrame, order: Sequence[OrderKey],
+                      ranks: dict[str, Sequence[str]]) -> DataFrame:
+    out = df
+    for name, cols in ranks.items():
+        within = Window.partitionBy(*cols).orderBy(*[k.column() for k in order[len(cols):]])
+        out = out.withColumn(name, F.row_number().over(within))
+    return out
+
+
 def number_in_order(df: DataFrame, order: Sequence[OrderKey],
                     ranks: dict[str, Sequence[str]],
-                    positions: dict[str, Sequence[str]] | None = None) -> DataFrame:
+                    positions: dict[str, Sequence[str]] | None = None,
+                    window_group_rows: int = WINDOW_GROUP_ROWS) -> DataFrame:
     """Add 1-based positions within groups of a global order.
 
     ``ranks`` maps an int output column to the group columns it numbers
@@ -131,7 +156,21 @@ def number_in_order(df: DataFrame, order: Sequence[OrderKey],
     position in the whole order).  Every group must be a leading part of
     ``order``.  Rows equal in every order column may take their numbers in
     either order.
+
+    When only ranks are asked for and no group is large — at most
+    ``window_group_rows`` rows, or a quarter of an average shuffle partition
+    if that is more — a window over the groups numbers them in one shuffle.
+    Otherwise (a hot group, or positions over whole groups) the range-sort
+    numbering below cuts every group across partitions.
     """
+    if not positions and window_group_rows > 0:
+        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        fits = True
+        for cols in ranks.values():
+            largest, total = largest_group(df, cols)
+            fits = fits and largest <= max(window_group_rows, total // (4 * partitions))
+        if fits:
+            return _number_by_window(df, order, ranks)
     positions = dict(positions or {})
     levels = {**ranks, **positions}
     order_names = [k.name for k in order]
@@ -221,12 +260,15 @@ def utf16_model_order(by: Sequence[str] = ()) -> list[OrderKey]:
 
 
 def rank_continuations(model: DataFrame, by: Sequence[str] = (), rank: str = "rank",
-                       position: str | None = None, utf16: bool = False) -> DataFrame:
+                       position: str | None = None, utf16: bool = False,
+                       window_group_rows: int = WINDOW_GROUP_ROWS) -> DataFrame:
     """Rank each prefix's continuations: p descending, then w3 ascending.
 
     ``rank`` is the 1-based position within ``(by, w1, w2)``; ``position`` (if
     named) the 1-based position within ``by`` in the whole order.
+    ``window_group_rows`` is passed to :func:`number_in_order` (0 always uses
+    the range-sort numbering).
     """
     order = utf16_model_order(by) if utf16 else model_order(by)
     positions = {position: list(by)} if position is not None else None
-    return number_in_order(model, order, {rank: [*by, "w1", "w2"]}, positions)
+    return number_in_order(model, order, {rank: [*by, "w1", "w2"]}, positions, window_group_rows)

@@ -40,6 +40,11 @@ def test_ranks_match_brute_force(spark):
     assert len(got) == len(rows)
     for k in ranks:
         assert got[k] == (ranks[k], positions[k]), k
+    # Ranks alone: by the range sort (forced) and by the window (small groups).
+    for window_rows in (0, 10**6):
+        only = rank_continuations(df, ("g",), window_group_rows=window_rows)
+        got = {(r["g"], r["w1"], r["w2"], r["w3"]): r["rank"] for r in only.collect()}
+        assert got == ranks
 
 
 def test_whole_order_position(spark):
@@ -54,7 +59,9 @@ def test_whole_order_position(spark):
 def test_utf16_order_puts_private_use_after_supplementary(spark):
     rows = [("k", "k", "", 0.5), ("k", "k", "\U00010000", 0.5), ("k", "k", "a", 0.5)]
     df = spark.createDataFrame(rows, "w1 string, w2 string, w3 string, p double")
-    code_point = {r["w3"]: r["rank"] for r in rank_continuations(df).collect()}
-    utf16 = {r["w3"]: r["rank"] for r in rank_continuations(df, utf16=True).collect()}
-    assert code_point == {"a": 1, "": 2, "\U00010000": 3}
-    assert utf16 == {"a": 1, "\U00010000": 2, "": 3}
+    for window_rows in (0, 10**6):
+        code_point = {r["w3"]: r["rank"] for r in rank_continuations(df, window_group_rows=window_rows).collect()}
+        utf16 = {r["w3"]: r["rank"]
+                 for r in rank_continuations(df, utf16=True, window_group_rows=window_rows).collect()}
+        assert code_point == {"a": 1, "": 2, "\U00010000": 3}
+        assert utf16 == {"a": 1, "\U00010000": 2, "": 3}

@@ -30,9 +30,9 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
     assert "ReadSchema: struct<w1:string,r0:bigint>" in text
 
 
-def test_ranking_has_no_window_by_prefix(spark):
+def test_hot_prefix_ranking_has_no_window_by_prefix(spark):
     rows = [("a", "b", f"c{i}", float(i % 3)) for i in range(50)]
     df = spark.createDataFrame(rows, "w1 string, w2 string, w3 string, p double")
     assert "rangepartitioning" in plan_text(sort_globally(df, model_order()))
-    plan = plan_text(rank_continuations(df))
+    plan = plan_text(rank_continuations(df, window_group_rows=0))
     assert "hashpartitioning(w1" not in plan
