@@ -6,9 +6,9 @@ and no input row is counted or written twice:
 
 * counts are a stateful aggregation (the state store holds each trigram's
   running half counts); after every micro-batch the trigrams it changed are
-  written to ``<table>/batch_id=<n>`` — a replayed batch rewrites the same
-  folder with the same rows — and the current table is the latest row per
-  trigram;
+  written to ``<table>/changes/batch_id=<n>`` — a replayed batch rewrites the
+  same folder with the same rows — and the current table is the latest row
+  per trigram, read from the last periodic snapshot plus later changes;
 * bad lines and request answers go to the exactly-once file sink.
 """
 
@@ -45,30 +45,69 @@ def running_half_counts(lines: DataFrame, stop_words: DataFrame | Iterable[str],
         F.sum(F.when(F.col("section") == 1, occ).otherwise(F.lit(0))).cast("bigint").alias("r1"))
 
 
+def _batch_folders(spark: SparkSession, folder: str) -> list[int]:
+    """Batch ids of the ``batch_id=<n>`` folders under ``folder`` (a metadata listing)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    ids = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("batch_id="):
+            ids.append(int(name.split("=", 1)[1]))
+    return sorted(ids)
+
+
+def _latest_rows(spark: SparkSession, table_path: str, by: Sequence[str]) -> DataFrame | None:
+    """The last written half counts of every trigram: latest snapshot plus later changes."""
+    snapshots = _batch_folders(spark, f"{table_path}/snapshots")
+    if not _batch_folders(spark, f"{table_path}/changes"):
+        return None
+    changes = spark.read.parquet(f"{table_path}/changes")
+    if snapshots:
+        last = snapshots[-1]
+        base = (spark.read.parquet(f"{table_path}/snapshots/batch_id={last}")
+                .withColumn("batch_id", F.lit(last)))
+        changes = base.unionByName(changes.where(F.col("batch_id") > last))
+    latest = changes.groupBy(*by, *TRIGRAM).agg(
+        F.max_by(F.struct("r0", "r1"), "batch_id").alias("_now"))
+    return latest.select(*by, *TRIGRAM, F.col("_now.r0").alias("r0"), F.col("_now.r1").alias("r1"))
+
+
 def current_counts(spark: SparkSession, table_path: str, by: Sequence[str] = CORPUS) -> DataFrame:
     """The counts table as of the last finished batch: ``(by, w1, w2, w3, r0, r1, r)``, r > 0."""
-    updates = spark.read.parquet(table_path)
-    latest = updates.groupBy(*by, *TRIGRAM).agg(
-        F.max_by(F.struct("r0", "r1"), "batch_id").alias("_now"))
-    counts = latest.select(*by, *TRIGRAM, F.col("_now.r0").alias("r0"), F.col("_now.r1").alias("r1"))
-    return counts.withColumn("r", F.col("r0") + F.col("r1")).where(F.col("r") > 0)
+    rows = _latest_rows(spark, table_path, by)
+    if rows is None:
+        schema = ", ".join([f"{c} string" for c in [*by, *TRIGRAM]] + ["r0 bigint", "r1 bigint"])
+        rows = spark.createDataFrame([], schema)
+    return rows.withColumn("r", F.col("r0") + F.col("r1")).where(F.col("r") > 0)
 
 
 def start_section_counts(lines: DataFrame, stop_words: DataFrame | Iterable[str], table_path: str,
                          checkpoint_path: str, seed: int = 42, by: Sequence[str] = CORPUS,
-                         model_path: str | None = None, trigger: dict | None = None) -> StreamingQuery:
+                         model_path: str | None = None, trigger: dict | None = None,
+                         compact_every: int = 20) -> StreamingQuery:
     """Count trigram half totals as lines arrive; optionally publish the model after each batch.
 
     ``lines`` is a streaming frame of raw n-gram lines; ``stop_words`` is
-    static.  With ``model_path`` the whole model is re-estimated from the
-    current counts after every batch (a new batch may change ``N`` and every
-    class) and written to ``<model_path>/batch_id=<n>``.
+    static.  Every batch writes the trigrams it changed to
+    ``<table>/changes/batch_id=<n>``; every ``compact_every`` batches the
+    whole current table is also written to ``<table>/snapshots/batch_id=<n>``,
+    so readers never scan more than that many batches of changes.  With
+    ``model_path`` the whole model is re-estimated from the current counts
+    after every batch (a new batch may change ``N`` and every class) and
+    written to ``<model_path>/batch_id=<n>``.
     """
     spark = lines.sparkSession
     totals = running_half_counts(lines, stop_words, seed, by)
 
     def publish(changed: DataFrame, batch_id: int) -> None:
-        changed.write.mode("overwrite").parquet(f"{table_path}/batch_id={batch_id}")
+        changed.write.mode("overwrite").parquet(f"{table_path}/changes/batch_id={batch_id}")
+        if compact_every > 0 and batch_id % compact_every == compact_every - 1:
+            snapshot = _latest_rows(spark, table_path, by)
+            snapshot.write.mode("overwrite").parquet(f"{table_path}/snapshots/batch_id={batch_id}")
         if model_path is not None:
             model = estimate(current_counts(spark, table_path, by), by)
             model.write.mode("overwrite").parquet(f"{model_path}/batch_id={batch_id}")
@@ -81,9 +120,8 @@ def start_section_counts(lines: DataFrame, stop_words: DataFrame | Iterable[str]
 
 def published_model(spark: SparkSession, model_path: str, by: Sequence[str] = CORPUS) -> DataFrame:
     """The model published after the last batch, ranked: ``(by, w1, w2, w3, r, p, rank)``."""
-    versions = spark.read.parquet(model_path)
-    last = versions.agg(F.max("batch_id").alias("_last"))
-    model = versions.join(F.broadcast(last), versions["batch_id"] == last["_last"], "inner")
+    last = _batch_folders(spark, model_path)[-1]
+    model = spark.read.parquet(f"{model_path}/batch_id={last}")
     return rank_continuations(model.select(*by, *TRIGRAM, "r", "p"), by)
 
 
