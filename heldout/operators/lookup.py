@@ -13,21 +13,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heldout.operators.ordering import rank_continuations
-from heldout.operators.sizing import join_keys_null_safe
 
 PREFIX = ["w1", "w2"]
 
 
-def next_words(ranked: DataFrame, by: Sequence[str] = ("corpus",)) -> DataFrame:
-    """All ranked continuations with ``continuations`` = trigrams sharing the prefix.
+def next_words(model: DataFrame, by: Sequence[str] = ("corpus",)) -> DataFrame:
+    """All continuations of every prefix with ``rank`` and ``continuations``.
 
-    Prefix sizes come from a partial-then-final aggregation and are joined
-    back on the prefix; adaptive execution splits the partition of a hot
-    prefix across tasks.
+    ``model`` has ``(by, w1, w2, w3, p)``.  Ranks and prefix sizes come from
+    one window over the prefixes when none is hot; otherwise from the
+    range-sort ranking and an aggregation joined back on the prefix, where
+    adaptive execution splits the partition of a hot prefix across tasks.
     """
-    sizes = ranked.groupBy(*by, *PREFIX).agg(F.count(F.lit(1)).alias("continuations"))
-    joined = join_keys_null_safe(ranked, sizes, [*by, *PREFIX], "inner")
-    return joined.select(*by, *PREFIX, "w3", "p", "rank", "continuations")
+    ranked = rank_continuations(model, by, continuations="continuations")
+    return ranked.select(*by, *PREFIX, "w3", "p", "rank", "continuations")
 
 
 def top_k(ranked: DataFrame, k: int) -> DataFrame:

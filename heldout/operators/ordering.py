@@ -136,19 +136,33 @@ def largest_group(df: DataFrame, cols: Sequence[str]) -> tuple[int, int]:
     return int(row["largest"] or 0), int(row["total"] or 0)
 
 
-def _number_by_window(df: DataFrame, order: Sequence[OrderKey],
-                      ranks: dict[str, Sequence[str]]) -> DataFrame:
+def _number_by_window(df: DataFrame, order: Sequence[OrderKey], ranks: dict[str, Sequence[str]],
+                      sizes: dict[str, Sequence[str]]) -> DataFrame:
     out = df
     for name, cols in ranks.items():
         within = Window.partitionBy(*cols).orderBy(*[k.column() for k in order[len(cols):]])
         out = out.withColumn(name, F.row_number().over(within))
+    for name, cols in sizes.items():
+        out = out.withColumn(name, F.count(F.lit(1)).over(Window.partitionBy(*cols)))
+    return out
+
+
+def _sizes_by_join(df: DataFrame, sizes: dict[str, Sequence[str]]) -> DataFrame:
+    from heldout.operators.sizing import join_keys_null_safe
+    out = df
+    for name, cols in sizes.items():
+        # Group sizes come from a partial-then-final aggregation; in the join
+        # back, adaptive execution splits the partition of a hot group.
+        counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias(name))
+        out = join_keys_null_safe(out, counted, cols, "inner")
     return out
 
 
 def number_in_order(df: DataFrame, order: Sequence[OrderKey],
                     ranks: dict[str, Sequence[str]],
                     positions: dict[str, Sequence[str]] | None = None,
-                    window_group_rows: int = WINDOW_GROUP_ROWS) -> DataFrame:
+                    window_group_rows: int = WINDOW_GROUP_ROWS,
+                    sizes: dict[str, Sequence[str]] | None = None) -> DataFrame:
     """Add 1-based positions within groups of a global order.
 
     ``ranks`` maps an int output column to the group columns it numbers
@@ -161,8 +175,10 @@ def number_in_order(df: DataFrame, order: Sequence[OrderKey],
     ``window_group_rows`` rows, or a quarter of an average shuffle partition
     if that is more — a window over the groups numbers them in one shuffle.
     Otherwise (a hot group, or positions over whole groups) the range-sort
-    numbering below cuts every group across partitions.
+    numbering below cuts every group across partitions.  ``sizes`` maps
+    further bigint columns to group columns whose row count they receive.
     """
+    sizes = dict(sizes or {})
     if not positions and window_group_rows > 0:
         partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         fits = True
@@ -170,7 +186,9 @@ def number_in_order(df: DataFrame, order: Sequence[OrderKey],
             largest, total = largest_group(df, cols)
             fits = fits and largest <= max(window_group_rows, total // (4 * partitions))
         if fits:
-            return _number_by_window(df, order, ranks)
+            return _number_by_window(df, order, ranks, sizes)
+    if sizes:
+        return _sizes_by_join(number_in_order(df, order, ranks, positions, 0), sizes)
     positions = dict(positions or {})
     levels = {**ranks, **positions}
     order_names = [k.name for k in order]
@@ -261,14 +279,18 @@ def utf16_model_order(by: Sequence[str] = ()) -> list[OrderKey]:
 
 def rank_continuations(model: DataFrame, by: Sequence[str] = (), rank: str = "rank",
                        position: str | None = None, utf16: bool = False,
-                       window_group_rows: int = WINDOW_GROUP_ROWS) -> DataFrame:
+                       window_group_rows: int = WINDOW_GROUP_ROWS,
+                       continuations: str | None = None) -> DataFrame:
     """Rank each prefix's continuations: p descending, then w3 ascending.
 
     ``rank`` is the 1-based position within ``(by, w1, w2)``; ``position`` (if
-    named) the 1-based position within ``by`` in the whole order.
+    named) the 1-based position within ``by`` in the whole order;
+    ``continuations`` (if named) the number of trigrams of the prefix.
     ``window_group_rows`` is passed to :func:`number_in_order` (0 always uses
     the range-sort numbering).
     """
     order = utf16_model_order(by) if utf16 else model_order(by)
+    prefix = [*by, "w1", "w2"]
     positions = {position: list(by)} if position is not None else None
-    return number_in_order(model, order, {rank: [*by, "w1", "w2"]}, positions, window_group_rows)
+    sizes = {continuations: prefix} if continuations is not None else None
+    return number_in_order(model, order, {rank: prefix}, positions, window_group_rows, sizes)

@@ -22,6 +22,7 @@ from heldout.operators.estimation import (
     section_counts,
     total_counts,
     assign_probabilities,
+    estimate,
 )
 from heldout.operators.ordering import rank_continuations
 from heldout.operators.records import (
@@ -31,7 +32,7 @@ from heldout.operators.records import (
     text_to_ngrams,
     filter_stopwords,
 )
-from heldout.operators.saved_counts import audit_saved_counts, combine_batches, compare_models
+from heldout.operators.saved_counts import audit_saved_counts, compare_models
 from heldout.operators.sizing import materialize, scratch_path, spread_small_input
 from heldout.plans import jobs
 from heldout.plans.model import (
@@ -329,7 +330,7 @@ def audit_saved_counts_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def next_words_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every prefix's ranked continuations with the number of continuations."""
-    return lookup.next_words(_model(spark, data_dir))
+    return lookup.next_words(estimate(_counts(spark, data_dir)))
 
 
 def next_words_top_k(spark: SparkSession, data_dir: str) -> DataFrame:

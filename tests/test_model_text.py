@@ -108,7 +108,6 @@ def java_text(x: float) -> str:
 
 def test_probability_text_is_shortest_java_form(spark):
     import random
-    from pyspark.sql import functions as F
     from heldout.functions.columns import java_double_text
     rnd = random.Random(11)
     values = [rnd.random() * 10 ** -rnd.randint(0, 12) for _ in range(20000)]

@@ -65,3 +65,17 @@ def test_utf16_order_puts_private_use_after_supplementary(spark):
                  for r in rank_continuations(df, utf16=True, window_group_rows=window_rows).collect()}
         assert code_point == {"a": 1, "": 2, "\U00010000": 3}
         assert utf16 == {"a": 1, "\U00010000": 2, "": 3}
+
+
+def test_continuations_on_both_paths(spark):
+    rows = [("hot", "p", f"w{i:04d}", (i % 7) / 10) for i in range(3000)]
+    rows += [(f"a{i % 50}", "q", f"v{i:04d}", (i % 3) / 10) for i in range(2000)]
+    df = spark.createDataFrame(rows, "w1 string, w2 string, w3 string, p double").repartition(9)
+    sizes = {}
+    for w1, w2, _, _ in rows:
+        sizes[(w1, w2)] = sizes.get((w1, w2), 0) + 1
+    for window_rows in (0, 10**6):
+        out = rank_continuations(df, window_group_rows=window_rows, continuations="n").collect()
+        assert len(out) == len(rows)
+        assert all(r["n"] == sizes[(r["w1"], r["w2"])] for r in out)
+        assert max(r["rank"] for r in out if r["w1"] == "hot") == 3000

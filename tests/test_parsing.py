@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from heldout.operators.records import bad_line_reasons, filter_malformed, parse_records
+from heldout.operators.records import bad_line_reasons, parse_records
 from heldout.plans.model import count_trigrams, kept_records, split_records
 
 SOURCE = "corpus/xx/3gram-000-00.seq"
