@@ -21,8 +21,6 @@ from heldout.functions.columns import (
 )
 from heldout.operators.sizing import spread_small_input
 
-RECORD_COLUMNS = ["line_id", "corpus", "w1", "w2", "w3", "year", "occurrences"]
-
 # Reasons a raw line cannot become a record, in the order they are tested.
 TOO_FEW_FIELDS = "too_few_fields"
 TOO_FEW_WORDS = "too_few_words"

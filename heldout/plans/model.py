@@ -19,13 +19,12 @@ from pyspark.sql import Column, DataFrame
 from heldout.operators.estimation import estimate, section_counts, total_counts
 from heldout.operators.ordering import rank_continuations
 from heldout.operators.records import (
+    document_trigrams,
     filter_malformed,
     filter_stopwords,
     parse_records,
     random_split,
-    document_trigrams,
     split_corpus,
-    text_to_ngrams,
 )
 from heldout.operators.sizing import materialize
 
@@ -74,13 +73,6 @@ def trigram_model(lines: DataFrame, stop_words: DataFrame | Iterable[str], seed:
     return model_from_counts(counts, by, n)
 
 
-def document_records(docs: DataFrame, stop_words: Iterable[str] = DOCUMENT_STOP_WORDS,
-                     seed: int = 42, by: Sequence[str] = ()) -> DataFrame:
-    """Trigram records of document text, without stop words, with their half."""
-    records = text_to_ngrams(docs, by=by)
-    return split_corpus(filter_stopwords(records, stop_words, by), seed)
-
-
 def document_occurrences(docs: DataFrame, stop_words: Iterable[str] = DOCUMENT_STOP_WORDS,
                          seed: int = 42, by: Sequence[str] = ()) -> DataFrame:
     """Kept trigram occurrences of document text with their half.

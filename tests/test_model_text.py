@@ -115,3 +115,11 @@ def test_probability_text_is_shortest_java_form(spark):
     df = spark.createDataFrame([(v,) for v in values], "p double")
     for row in df.select("p", java_double_text("p").alias("s")).collect():
         assert row["s"] == java_text(row["p"]), row
+
+
+def test_written_model_reads_back(spark, scratch):
+    from heldout.sources.model_text import read_model_text
+    path = os.path.join(scratch, "again")
+    write_model_text(model_df(spark), path, single_file=True)
+    back = sorted((r["w1"], r["w2"], r["w3"], r["p"]) for r in read_model_text(spark, path).collect())
+    assert back == sorted(MODEL)
