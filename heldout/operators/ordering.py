@@ -125,13 +125,16 @@ def _local_numbers(levels: dict[str, Sequence[str]]):
 WINDOW_GROUP_ROWS = 1_000_000
 
 
-def largest_group(df: DataFrame, cols: Sequence[str]) -> tuple[int, int]:
-    """Rows in the largest group of ``cols`` and rows in all, from one aggregation.
+def largest_group_bound(df: DataFrame, cols: Sequence[str], buckets: int) -> tuple[int, int]:
+    """An upper bound on the rows of any group of ``cols``, and the rows in all.
 
-    The group sizes are combined partially in every task, so a hot group
-    never meets in one task here.
+    Groups are hashed into ``buckets`` buckets; a bucket's row count bounds
+    every group in it.  Each task combines its rows into at most one row per
+    bucket before the shuffle, so the check moves little data however many
+    groups there are, and a hot group never meets in one task.
     """
-    sizes = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_size"))
+    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(buckets))
+    sizes = df.groupBy(bucket.alias("_bucket")).agg(F.count(F.lit(1)).alias("_size"))
     row = sizes.agg(F.max("_size").alias("largest"), F.sum("_size").alias("total")).first()
     return int(row["largest"] or 0), int(row["total"] or 0)
 
@@ -171,9 +174,10 @@ def number_in_order(df: DataFrame, order: Sequence[OrderKey],
     ``order``.  Rows equal in every order column may take their numbers in
     either order.
 
-    When only ranks are asked for and no group is large — at most
-    ``window_group_rows`` rows, or a quarter of an average shuffle partition
-    if that is more — a window over the groups numbers them in one shuffle.
+    When only ranks are asked for and no group can be large — a hashed upper
+    bound of at most ``window_group_rows`` rows, or a quarter of an average
+    shuffle partition if that is more — a window over the groups numbers
+    them in one shuffle.
     Otherwise (a hot group, or positions over whole groups) the range-sort
     numbering below cuts every group across partitions.  ``sizes`` maps
     further bigint columns to group columns whose row count they receive.
@@ -183,8 +187,8 @@ def number_in_order(df: DataFrame, order: Sequence[OrderKey],
         partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         fits = True
         for cols in ranks.values():
-            largest, total = largest_group(df, cols)
-            fits = fits and largest <= max(window_group_rows, total // (4 * partitions))
+            bound, total = largest_group_bound(df, cols, 64 * partitions)
+            fits = fits and bound <= max(window_group_rows, total // (4 * partitions))
         if fits:
             return _number_by_window(df, order, ranks, sizes)
     if sizes:

@@ -36,3 +36,13 @@ def test_hot_prefix_ranking_has_no_window_by_prefix(spark):
     assert "rangepartitioning" in plan_text(sort_globally(df, model_order()))
     plan = plan_text(rank_continuations(df, window_group_rows=0))
     assert "hashpartitioning(w1" not in plan
+
+
+def test_hot_group_takes_the_range_sort(spark):
+    rows = [("hot", "p", f"w{i:04d}", (i % 7) / 10) for i in range(3000)]
+    rows += [(f"a{i % 500}", "q", f"v{i:04d}", 0.5) for i in range(2000)]
+    df = spark.createDataFrame(rows, "w1 string, w2 string, w3 string, p double")
+    hot = plan_text(rank_continuations(df, window_group_rows=100))
+    calm = plan_text(rank_continuations(df, window_group_rows=10**6))
+    assert "_lr_rank" in hot and "row_number" not in hot
+    assert "row_number" in calm
