@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heldout.operators.ordering import rank_continuations
+from heldout.operators.sizing import small_enough_to_broadcast
 
 PREFIX = ["w1", "w2"]
 
@@ -56,6 +57,21 @@ def answer_requests(ranked: DataFrame, requests: DataFrame,
     return joined.where(wanted).select("request_id", *by, "w3", "p", "rank")
 
 
+def answer_from_model(model: DataFrame, requests: DataFrame,
+                      by: Sequence[str] = ("corpus",)) -> DataFrame:
+    """Answer requests from an unranked model ``(by, w1, w2, w3, p)``.
+
+    Ranks are per prefix, so only the asked prefixes are ranked: the model is
+    first cut to them by a semi-join (the distinct asked prefixes are
+    broadcast after a row-count check), which gives the same answers as
+    ranking the whole model.
+    """
+    asked = distinct_requests(requests)
+    prefixes = asked.select("w1", "w2").where(F.col("w2").isNotNull()).distinct()
+    wanted = model.join(small_enough_to_broadcast(prefixes), ["w1", "w2"], "left_semi")
+    return answer_requests(rank_continuations(wanted, by), asked, by)
+
+
 def prefix_summary(ranked_or_model: DataFrame, by: Sequence[str] = ("corpus",)) -> DataFrame:
     """Per prefix: continuations, total count, summed ``p`` and the likeliest next word.
 
@@ -80,6 +96,5 @@ def stored_probabilities(model_rows: DataFrame) -> DataFrame:
 
 def lookup_stored(model_rows: DataFrame, requests: DataFrame) -> DataFrame:
     """Answer requests from a published model, ranking its stored ``p`` per prefix."""
-    ranked = rank_continuations(stored_probabilities(model_rows), ())
-    answers = answer_requests(ranked, requests, ())
+    answers = answer_from_model(stored_probabilities(model_rows), requests, ())
     return answers.select("request_id", "w3", "p", "rank")

@@ -341,7 +341,7 @@ def next_words_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
 def next_words_for_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each prefix request answered with its ``k`` likeliest next words."""
     requests = table(spark, data_dir, "prefix_requests")
-    return lookup.answer_requests(_model(spark, data_dir), requests)
+    return lookup.answer_from_model(estimate(_counts(spark, data_dir)), requests)
 
 
 def prefix_summary_query(spark: SparkSession, data_dir: str) -> DataFrame:
