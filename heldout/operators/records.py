@@ -122,7 +122,7 @@ def split_corpus(records: DataFrame, seed: int | Column = 42) -> DataFrame:
 
 
 def random_split(records: DataFrame) -> DataFrame:
-    """Send each record to a half by an unseeded coin flip, as the original job did.
+    """Send each record to a half by an unseeded coin flip.
 
     The result changes from run to run and with partitioning.
     """

@@ -42,7 +42,7 @@ def count_trigrams_job(lines: DataFrame, stop_words: DataFrame | Iterable[str],
 
 def count_trigrams_strict(lines: DataFrame, stop_words: DataFrame | Iterable[str], seed: int = 42,
                           by: Sequence[str] = CORPUS) -> DataFrame:
-    """Counting with the original default: a kept record with a bad count stops the job.
+    """Strict counting: a kept record with a bad count stops the job.
 
     Malformed lines are still dropped silently; only a record that survives
     the stop filter and has no valid count raises an error when the counts

@@ -1,6 +1,6 @@
 """The trigram model end to end: records to counts, counts to an ordered model.
 
-The three steps of the original batch design are kept as three functions with
+The three steps of the batch design are kept as three functions with
 a table between them (``counts``), so estimation can restart from saved counts
 without reading the corpus again:
 
@@ -65,7 +65,7 @@ def trigram_model(lines: DataFrame, stop_words: DataFrame | Iterable[str], seed:
 
     Malformed lines and bad counts are left out without failing.  ``n`` fixes
     the corpus size instead of computing it.  ``coin_flip`` replaces the
-    repeatable split by an unseeded one, as the original job ran.
+    repeatable split by an unseeded coin flip per record.
     """
     kept = kept_records(lines, stop_words, by)
     records = random_split(kept) if coin_flip else split_corpus(kept, seed)

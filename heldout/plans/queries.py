@@ -49,8 +49,8 @@ from heldout.plans.model import (
 from heldout.sources.counts_store import load_counts, load_saved_counts, save_counts
 from heldout.sources.model_text import bad_model_lines, read_back_lines, scan_model_tsv
 
-# The corpus size the original estimation job used for every run: the
-# Hebrew 3-gram corpus after its stop filter.
+# The published corpus size that the fixed-size estimate uses for every run:
+# the Hebrew 3-gram corpus after its stop filter.
 PUBLISHED_CORPUS_SIZE = 47_577_291
 
 
@@ -189,7 +189,7 @@ def model_with_fixed_corpus_size(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def trigram_model_random_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The model with an unseeded coin flip per record, as originally run."""
+    """The model with an unseeded coin flip per record, so it changes from run to run."""
     model = build_trigram_model(_lines(spark, data_dir), _stops(spark, data_dir), coin_flip=True)
     return model.select("corpus", "w1", "w2", "w3", "r", "p", "rank")
 

@@ -2,7 +2,7 @@
 
 Estimation can restart from this table without reading the corpus again.  It
 is Parquet with an explicit schema; writing to an existing folder fails
-instead of overwriting or appending, as the original job output did.
+instead of overwriting or appending.
 """
 
 from __future__ import annotations
