@@ -116,6 +116,25 @@ def filter_stopwords(records: DataFrame, stop_words: DataFrame | Iterable[str],
     return kept
 
 
+def mark_stopwords(records: DataFrame, stop_words: DataFrame, by: Sequence[str] = ("corpus",),
+                   flag: str = "has_stop_word") -> DataFrame:
+    """Add ``flag``: true when w1, w2 or w3 equals a stop word of the record's group.
+
+    The same exact comparison as :func:`filter_stopwords`, kept as a column
+    so one pass can count records with and without stop words.  The distinct
+    stop list is small and read from files, so the planner broadcasts it.
+    """
+    words = _stop_list(stop_words, by)
+    marked = records
+    for i, w in enumerate(("w1", "w2", "w3")):
+        hit = words.select(*[F.col(c).alias(f"_s_{c}") for c in by], F.col("word").alias("_s_word"),
+                           F.lit(True).alias(f"_hit{i}"))
+        cond = [marked[c].eqNullSafe(hit[f"_s_{c}"]) for c in by] + [marked[w] == hit["_s_word"]]
+        marked = marked.join(hit, on=cond, how="left").drop(*[f"_s_{c}" for c in by], "_s_word")
+    hits = [F.coalesce(F.col(f"_hit{i}"), F.lit(False)) for i in range(3)]
+    return marked.withColumn(flag, hits[0] | hits[1] | hits[2]).drop("_hit0", "_hit1", "_hit2")
+
+
 def split_corpus(records: DataFrame, seed: int | Column = 42) -> DataFrame:
     """Send each record, with its whole count, repeatably to half 0 or 1."""
     return records.withColumn("section", half_of("w1", "w2", "w3", "year", seed))

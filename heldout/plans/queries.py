@@ -29,6 +29,7 @@ from heldout.operators.records import (
     bad_line_reasons,
     filter_malformed,
     parse_records,
+    mark_stopwords,
     text_to_ngrams,
     filter_stopwords,
 )
@@ -412,13 +413,13 @@ def model_invariants_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows surviving each stage of the model build, per corpus."""
     lines = _lines(spark, data_dir)
-    parsed = parse_records(lines)
+    parsed = mark_stopwords(parse_records(lines), _stops(spark, data_dir))
+    valid = F.col("well_formed") & F.col("occurrences").isNotNull()
     by_corpus = parsed.groupBy("corpus").agg(
         F.count(F.lit(1)).alias("input"),
         F.count_if("well_formed").alias("well_formed"),
-        F.count_if(F.col("well_formed") & F.col("occurrences").isNotNull()).alias("valid_count"))
-    kept = (filter_stopwords(filter_malformed(parsed), _stops(spark, data_dir))
-            .groupBy("corpus").agg(F.count_if(F.col("occurrences").isNotNull()).alias("kept")))
+        F.count_if(valid).alias("valid_count"),
+        F.count_if(valid & ~F.col("has_stop_word")).alias("kept"))
     counts, classes, sizes = _classes_and_sizes(spark, data_dir)
     model = assign_probabilities(counts, deleted_estimate(classes, sizes))
     per_model = model.groupBy("corpus").agg(
@@ -428,7 +429,7 @@ def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.count_if(F.col("r0") > 0) + F.count_if(F.col("r1") > 0)).alias("held_out_pairs"))
     per_classes = classes.groupBy("corpus").agg(F.count(F.lit(1)).alias("classes"))
     facts = by_corpus
-    for part in (kept, per_counts, per_classes, per_model):
+    for part in (per_counts, per_classes, per_model):
         facts = facts.join(part, "corpus", "left")
     stages = ["input", "well_formed", "valid_count", "kept", "trigrams",
               "held_out_pairs", "classes", "model", "zero_p"]

@@ -95,3 +95,13 @@ def test_strict_counting_fails_on_kept_bad_count(spark):
         count_trigrams_strict(lines_df(spark), ["the"]).collect()
     harmless = lines_df(spark).where(F.col("line_id").isin(1, 9))
     assert count_trigrams_strict(harmless, ["the"]).count() == 1
+
+
+def test_stop_flag_agrees_with_filter(spark):
+    from heldout.operators.records import filter_malformed, mark_stopwords
+    stops = spark.createDataFrame([("the", "xx"), ("the", "xx"), ("", "xx")], "word string, corpus string")
+    records = filter_malformed(parse_records(lines_df(spark)))
+    flagged = {r["line_id"]: r["has_stop_word"] for r in mark_stopwords(records, stops).collect()}
+    kept = {r["line_id"] for r in kept_records(lines_df(spark), stops).collect()}
+    assert len(flagged) == records.count()
+    assert {i for i, hit in flagged.items() if not hit} == kept
