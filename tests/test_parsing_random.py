@@ -42,3 +42,33 @@ def test_random_lines_parse_like_the_rules(spark, scratch):
     assert reasons == {"too_few_fields", "too_few_words", "bad_count"}
     parsed = parse_records(lines)
     assert parsed.where("well_formed AND occurrences IS NOT NULL").count() > 100
+
+
+MODEL_PIECES = ["a", "b", "c", "1", "", "2.5E-7", "0.0", "-1.0", "NaN", "1,5E-7", "text", "1e999",
+                "0.001", "5.", ".5", "+0.1", "1E+3", "3e-5", "  ", "Infinity"]
+
+
+def test_random_model_lines_parse_like_the_rules(spark, scratch):
+    from heldout.plans.reference_sql import QUARANTINE_BAD_MODEL_LINES_SQL, SCAN_MODEL_TSV_SQL
+    from heldout.sources.model_text import bad_model_lines, scan_model_tsv
+    rnd = random.Random(7)
+    rows = []
+    for i in range(3000):
+        words = " ".join(rnd.choice(MODEL_PIECES[:5]) for _ in range(rnd.randint(1, 5)))
+        value = words + "".join("\t" + rnd.choice(MODEL_PIECES) for _ in range(rnd.randint(0, 2)))
+        rows.append((i, value))
+    lines = spark.createDataFrame(rows, "line_id long, value string")
+    folder = os.path.join(scratch, "model")
+    os.makedirs(folder)
+    lines.toPandas().to_parquet(os.path.join(folder, "model_lines.parquet"))
+    # The statements read only model_lines; the other views get placeholder files.
+    for t in frames.TABLES:
+        if t != "model_lines":
+            duckdb.sql(f"COPY (SELECT 1 AS x) TO '{folder}/{t}.parquet' (FORMAT parquet)")
+    for sql, df in ((SCAN_MODEL_TSV_SQL, scan_model_tsv(lines)),
+                    (QUARANTINE_BAD_MODEL_LINES_SQL, bad_model_lines(lines))):
+        got = [tuple(r) for r in df.collect()]
+        want = frames.duckdb_rows(folder, sql, df.columns)
+        assert frames.diff(got, want) == ""
+    assert {r["reason"] for r in bad_model_lines(lines).collect()} == {
+        "no_tab", "too_few_words", "bad_p", "out_of_range"}
