@@ -32,3 +32,13 @@ def test_count_job_writes_counts_and_quarantine(spark, small_dir, scratch):
     assert counts.count() == queries.total_counts_query(spark, small_dir).count()
     assert quarantine.count() == queries.quarantine_bad_lines(spark, small_dir).count()
     assert counts.where("r <= 0").count() == 0
+
+
+def test_model_does_not_depend_on_partitioning(spark, small_dir):
+    from heldout.plans.model import trigram_model
+    lines = queries.table(spark, small_dir, "ngram_lines")
+    stops = queries.table(spark, small_dir, "stop_words")
+    a = sorted(tuple(r) for r in trigram_model(lines, stops).collect())
+    b = sorted(tuple(r) for r in trigram_model(lines.repartition(17, "value").sortWithinPartitions("value"),
+                                                stops).collect())
+    assert a == b and a
