@@ -9,7 +9,8 @@ and no input row is counted or written twice:
   written to ``<table>/changes/batch_id=<n>`` — a replayed batch rewrites the
   same folder with the same rows — and the current table is the latest row
   per trigram, read from the last periodic snapshot plus later changes;
-* bad lines and request answers go to the exactly-once file sink.
+* bad lines go to the exactly-once file sink; request answers are written
+  per micro-batch to a folder that a replayed batch rewrites identically.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from heldout.operators.estimation import estimate
-from heldout.operators.lookup import answer_requests
+from heldout.operators.lookup import answer_requests, distinct_requests
 from heldout.operators.records import bad_line_reasons
 from heldout.operators.ordering import rank_continuations
 from heldout.plans.model import CORPUS, split_records
@@ -133,14 +134,44 @@ def start_quarantine(lines: DataFrame, out_path: str, checkpoint_path: str,
     return _start(writer, trigger)
 
 
-def start_request_answers(requests: DataFrame, ranked: DataFrame, out_path: str, checkpoint_path: str,
-                          by: Sequence[str] = CORPUS, trigger: dict | None = None) -> StreamingQuery:
+# Buckets of the prefix lookup table: a micro-batch reads only the buckets of
+# the prefixes it asks for.
+LOOKUP_BUCKETS = 256
+
+
+def prefix_bucket(buckets: int = LOOKUP_BUCKETS) -> F.Column:
+    return F.pmod(F.xxhash64(F.col("w1"), F.col("w2")), F.lit(buckets)).cast("int")
+
+
+def write_prefix_lookup(ranked: DataFrame, path: str, buckets: int = LOOKUP_BUCKETS) -> None:
+    """Store a ranked model partitioned by a hash bucket of its prefix."""
+    ranked.withColumn("bucket", prefix_bucket(buckets)).write.partitionBy("bucket").parquet(path)
+
+
+def start_request_answers(requests: DataFrame, lookup_path: str, out_path: str, checkpoint_path: str,
+                          by: Sequence[str] = CORPUS, trigger: dict | None = None,
+                          buckets: int = LOOKUP_BUCKETS) -> StreamingQuery:
     """Answer prefix requests as they arrive against a model fixed for the run.
 
-    Requests repeated in full are answered once, also across restarts (the
-    de-duplication state is checkpointed).  There is no watermark: late
-    requests are answered like any other.
+    ``lookup_path`` holds the ranked model written by
+    :func:`write_prefix_lookup`.  Requests repeated in full are answered once,
+    also across restarts (the de-duplication state is checkpointed).  There
+    is no watermark: late requests are answered like any other.  Each
+    micro-batch reads only the model buckets its prefixes fall in (at most
+    ``buckets`` ids are listed on the driver) and writes its answers to
+    ``<out_path>/batch_id=<n>``, which a replayed batch rewrites identically.
     """
-    writer = (answer_requests(ranked, requests, by).writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint_path).option("path", out_path))
+    spark = requests.sparkSession
+    asked = distinct_requests(requests)
+
+    def answer(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.withColumn("bucket", prefix_bucket(buckets))
+        wanted = [r["bucket"] for r in batch.select("bucket").distinct().collect()]
+        model = spark.read.parquet(lookup_path).where(F.col("bucket").isin(wanted)).drop("bucket")
+        answers = answer_requests(model, batch.drop("bucket"), by)
+        answers.write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
+
+    writer = (asked.writeStream.outputMode("append")
+              .option("checkpointLocation", checkpoint_path)
+              .foreachBatch(answer))
     return _start(writer, trigger)
