@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from heldout.llm.exact_dedup import exact_duplicates
+from heldout.llm.near_dedup import near_duplicates
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -18,3 +19,8 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the copy that stays for its text."""
     return exact_duplicates(table(spark, data_dir, "documents"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its component of texts that share 80 % of their word pairs."""
+    return near_duplicates(table(spark, data_dir, "documents"), width=2, percent=80)
