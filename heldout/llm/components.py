@@ -8,10 +8,16 @@ from pyspark.sql import functions as F
 from heldout.operators.sizing import materialize
 
 
+def written(links: DataFrame, name: str) -> DataFrame:
+    """A narrow table at a step boundary, in an eighth of the usual partitions: its rows are a few ids."""
+    partitions = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return materialize(links.coalesce(max(1, partitions // 8)), name)
+
+
 def _nearest(links: DataFrame) -> DataFrame:
     """Each node's smallest neighbour or itself, written down so that a hot node's join can be split."""
-    return materialize(links.groupBy("a").agg(F.min("b").alias("low"))
-                       .select(F.col("a").alias("node"), F.least("a", "low").alias("low")), "nearest")
+    return written(links.groupBy("a").agg(F.min("b").alias("low"))
+                   .select(F.col("a").alias("node"), F.least("a", "low").alias("low")), "nearest")
 
 
 def _attach_larger(links: DataFrame) -> DataFrame:
@@ -38,9 +44,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     neighbours are ever gathered in one place.
     """
     links = links.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    links, seen = materialize(links.distinct(), "links"), None
+    links, seen = written(links.distinct(), "links"), None
     while True:
-        links = materialize(_attach_smaller(materialize(_attach_larger(links), "links")), "links")
+        links = written(_attach_smaller(written(_attach_larger(links), "links")), "links")
         state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == seen:
             return links.select(F.col("a").alias("node"), F.col("b").alias("component"))

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heldout.llm.components import connected_components
+from heldout.llm.components import connected_components, written
 from heldout.llm.shingles import mix, shingle_sets
 from heldout.llm.sieve import rows_that_may_match, rows_without
 from heldout.operators.sizing import materialize
@@ -75,6 +75,12 @@ def _candidates(sets: DataFrame) -> DataFrame:
     return materialize(found.withColumnRenamed("id", "a"), "candidates")
 
 
+def _followed(links: DataFrame) -> DataFrame:
+    """Each document's link replaced by the link of the document it leads to, if that has one."""
+    onward = links.toDF("b", "next")
+    return links.join(onward, "b", "left").select("a", F.coalesce("next", "b").alias("b"))
+
+
 def _confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` whose full shingle sets overlap by ``percent`` of their union."""
 
@@ -116,20 +122,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     signed = materialize(_signatures(docs, width), "signatures")
     # Equal sets have equal digests and bands; their smallest document stands for them.
-    classes = materialize(signed.filter("n_shingles > 0").groupBy("set1", "set2", *_BANDS)
-                          .agg(F.min("id").alias("id")), "classes")
+    classes = written(signed.filter("n_shingles > 0").groupBy("set1", "set2", *_BANDS)
+                      .agg(F.min("id").alias("id")), "classes")
     candidates = _candidates(classes)
-    # First each document's most promising link, then all that still join different components.
+    # First each document's most promising link, then all that still join different groups.
     best = candidates.groupBy("a").agg(F.max(F.struct("tables", "b")).alias("best")).select("a", "best.b")
-    links = materialize(_confirmed(best, docs, width, percent), "links")
-    groups = connected_components(links)
-    open_links = (candidates
-                  .join(groups.toDF("a", "group_a"), "a", "left").join(groups.toDF("b", "group_b"), "b", "left")
-                  .filter(F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select("a", "b"))
-    more = _confirmed(materialize(open_links, "open-links"), docs, width, percent)
-    groups = connected_components(groups.toDF("a", "b").unionByName(more))
-    labelled = materialize(classes.join(groups, F.col("id") == F.col("node"), "left")
-                           .select("set1", "set2", F.coalesce("component", "id").alias("component_id")), "labelled")
+    links = written(_confirmed(best, docs, width, percent), "links")
+    groups = written(_followed(_followed(links)), "groups")
+    open_links = written(candidates
+                         .join(groups.toDF("a", "group_a"), "a", "left").join(groups.toDF("b", "group_b"), "b", "left")
+                         .filter(F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select("a", "b"), "open-links")
+    groups = connected_components(links.unionByName(_confirmed(open_links, docs, width, percent)))
+    labelled = written(classes.join(groups, F.col("id") == F.col("node"), "left")
+                        .select("set1", "set2", F.coalesce("component", "id").alias("component_id")), "labelled")
     return (signed.select("id", "n_shingles", "set1", "set2").join(labelled, ["set1", "set2"], "left")
             .select(F.col("id").alias("doc_id"), "n_shingles", F.coalesce("component_id", "id").alias("component_id"))
             .withColumn("kept", F.col("doc_id") == F.col("component_id")))
