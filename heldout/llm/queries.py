@@ -6,16 +6,32 @@ its table and returns a row per document, query or finding.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from heldout.llm.exact_dedup import exact_duplicates
+from heldout.llm.language import learn_languages, predict_languages
 from heldout.llm.near_dedup import near_duplicates
+from heldout.llm.sentencepiece_codec import encode_documents, load_codec
+from heldout.llm.source_mix import mixing_order
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def tokenizer_file(name: str) -> str:
+    """A vocabulary file in the folder that the environment names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def in_fold(fold: int, folds: int) -> Column:
+    """Whether a document is in the given one of ``folds`` parts, dealt by a checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds == fold
+
+
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the copy that stays for its text."""
     return exact_duplicates(table(spark, data_dir, "documents"))
@@ -24,3 +40,21 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its component of texts that share 80 % of their word pairs."""
     return near_duplicates(table(spark, data_dir, "documents"), width=2, percent=80)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of them."""
+    docs = table(spark, data_dir, "documents")
+    model = learn_languages(docs.filter(~in_fold(2, 4)))
+    return (predict_languages(docs, model)
+            .select("doc_id", in_fold(2, 4).alias("held_out"), "lang_pred", "score"))
+
+
+def source_mixing_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A place for every document in a corpus that mixes its sources evenly."""
+    return mixing_order(table(spark, data_dir, "documents"))
+
+
+def sentencepiece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as SentencePiece ids, and whether they decode to its text."""
+    return encode_documents(table(spark, data_dir, "documents"), load_codec(tokenizer_file("piece_bpe_32k.model")))
