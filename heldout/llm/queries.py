@@ -16,6 +16,7 @@ from heldout.llm.language import learn_languages, predict_languages
 from heldout.llm.near_dedup import near_duplicates
 from heldout.llm.sentencepiece_codec import encode_documents, load_codec
 from heldout.llm.source_mix import mixing_order
+from heldout.llm.toxicity import learn_toxicity, toxicity_scores
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -58,3 +59,11 @@ def source_mixing_order(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentencepiece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document as SentencePiece ids, and whether they decode to its text."""
     return encode_documents(table(spark, data_dir, "documents"), load_codec(tokenizer_file("piece_bpe_32k.model")))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A toxicity score for every document, learned from two thirds of the labelled ones."""
+    docs, labels = table(spark, data_dir, "documents"), table(spark, data_dir, "labels")
+    scores = toxicity_scores(docs, learn_toxicity(docs, labels.filter(~in_fold(1, 3))))
+    return scores.select("doc_id", in_fold(1, 3).alias("held_out"), "score",
+                         (F.col("score") >= 0.7).cast("int").alias("predicted"))
