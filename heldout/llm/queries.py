@@ -16,7 +16,9 @@ from heldout.llm.language import learn_languages, predict_languages
 from heldout.llm.near_dedup import near_duplicates
 from heldout.llm.sentencepiece_codec import encode_documents, load_codec
 from heldout.llm.source_mix import mixing_order
+from heldout.llm.token_store import load_tokenizer, read_token_store, write_token_store
 from heldout.llm.toxicity import learn_toxicity, toxicity_scores
+from heldout.operators.sizing import scratch_path
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -67,3 +69,10 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = toxicity_scores(docs, learn_toxicity(docs, labels.filter(~in_fold(1, 3))))
     return scores.select("doc_id", in_fold(1, 3).alias("held_out"), "score",
                          (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place and checksum in a token store, read back from the written files."""
+    path = scratch_path(spark, "token-store")
+    write_token_store(table(spark, data_dir, "documents"), path, load_tokenizer(tokenizer_file("byte_bpe_50k.json")))
+    return read_token_store(spark, path, with_ids=False)
