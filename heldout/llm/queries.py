@@ -18,6 +18,7 @@ from heldout.llm.sentencepiece_codec import encode_documents, load_codec
 from heldout.llm.source_mix import mixing_order
 from heldout.llm.token_store import load_tokenizer, read_token_store, write_token_store
 from heldout.llm.toxicity import learn_toxicity, toxicity_scores
+from heldout.llm.vector_search import nearest_vectors
 from heldout.operators.sizing import scratch_path
 
 
@@ -76,3 +77,8 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     path = scratch_path(spark, "token-store")
     write_token_store(table(spark, data_dir, "documents"), path, load_tokenizer(tokenizer_file("byte_bpe_50k.json")))
     return read_token_store(spark, path, with_ids=False)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    return nearest_vectors(table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
