@@ -199,12 +199,12 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     The rows are picked by a hash of their id.  Without labelled rows every
     text scores 0.5.
     """
-    rows = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-            .filter(F.length("text") <= TRAINING_CHARS)
-            .join(labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("mark")).filter("mark in (0, 1)"), "id"))
     turn = F.row_number().over(Window.partitionBy("mark").orderBy(F.xxhash64("id"), "id"))
-    chosen = rows.withColumn("turn", turn).filter(F.col("turn") <= TRAINING_ROWS).orderBy(F.xxhash64("id"), "id").collect()
-    return fit_toxicity_model(Restorer(count_trigrams(docs, text_col)), [r.text for r in chosen], [r.mark for r in chosen])
+    chosen = (labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("mark")).filter("mark in (0, 1)")
+              .withColumn("turn", turn).filter(F.col("turn") <= TRAINING_ROWS).select("id", "mark"))
+    rows = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+            .filter(F.length("text") <= TRAINING_CHARS).join(F.broadcast(chosen), "id").orderBy("id").collect())
+    return fit_toxicity_model(Restorer(count_trigrams(docs, text_col)), [r.text for r in rows], [r.mark for r in rows])
 
 
 def toxicity_scores(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
