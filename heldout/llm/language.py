@@ -83,7 +83,8 @@ def learn_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str =
     rows = (labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
             .filter(F.col("lang").isNotNull() & F.length("text").between(1, TRAINING_CHARS)))
     turn = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id"))
-    sample = rows.withColumn("turn", turn).filter(F.col("turn") <= TRAINING_ROWS).orderBy("turn", "lang").collect()
+    chosen = rows.select("id", "lang").withColumn("turn", turn).filter(F.col("turn") <= TRAINING_ROWS).select("id")
+    sample = rows.join(F.broadcast(chosen), "id", "left_semi").orderBy("id").collect()
     sample = [r for r in sample if _LETTER.search(r.text)]
     return fit_language_model([r.text for r in sample], [r.lang for r in sample])
 
