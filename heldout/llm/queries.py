@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from heldout.llm.exact_dedup import exact_duplicates
 from heldout.llm.language import learn_languages, predict_languages
+from heldout.llm.license_scan import scan_licenses
 from heldout.llm.near_dedup import near_duplicates
 from heldout.llm.sentencepiece_codec import encode_documents, load_codec
 from heldout.llm.source_mix import mixing_order
@@ -82,3 +83,8 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest vectors of every fiftieth one."""
     return nearest_vectors(table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that every document states."""
+    return scan_licenses(table(spark, data_dir, "documents"))
