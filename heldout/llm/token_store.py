@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from heldout.llm.shingles import mix
 
 #: Chunks of text whose ids are kept for later texts in a task, and texts encoded at once.
-KEPT_CHUNKS = 400_000
+KEPT_CHUNKS = 1_000_000
 BLOCK_TEXTS = 256
 #: Hash places for each key and level; more make the hash faster to build and larger.
 PLACES_PER_KEY = 2
@@ -113,7 +113,8 @@ class ByteTokenizer:
 
     def _learn(self, chunks: Sequence[str]) -> None:
         """Encode new chunks, each with the space before it, as one text, and cut the ids by their bytes."""
-        ids = np.array(self.library.encode(" " + " ".join(chunks), add_special_tokens=False).ids, np.uint32)
+        coded = self.library.encode_batch_fast([" " + " ".join(chunks)], add_special_tokens=False)[0]
+        ids = np.array(coded.ids, np.uint32)
         ends = np.cumsum([len(c.encode()) + 1 for c in chunks])
         at = np.searchsorted(np.cumsum(self.bytes_of[ids]), ends) + 1
         data = ids.tobytes()
@@ -129,7 +130,7 @@ class ByteTokenizer:
             new = {chunk for chunks in cut for chunk in chunks[1:]}
         if new:
             self._learn(list(new))
-        heads = self.library.encode_batch([chunks[0] for chunks in cut], add_special_tokens=False)
+        heads = self.library.encode_batch_fast([chunks[0] for chunks in cut], add_special_tokens=False)
         return [array("I", head.ids).tobytes() + b"".join(map(self.known.__getitem__, chunks[1:]))
                 for head, chunks in zip(heads, cut, strict=True)]
 
