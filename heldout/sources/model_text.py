@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from heldout.functions.columns import decimal_probability, java_double_text
-from heldout.operators.ordering import model_order, sort_globally
+from heldout.operators.ordering import model_order
 
 NO_TAB = "no_tab"
 TOO_FEW_WORDS = "too_few_words"
@@ -78,10 +78,9 @@ def write_model_text(model: DataFrame, path: str, single_file: bool = True,
                      parts: int | None = None) -> None:
     """Write the model in model order as ``w1 w2 w3 TAB p`` lines.
 
-    The rows are range-partitioned and sorted in parallel.  With
-    ``single_file`` the sorted partitions are then concatenated in order by
-    one writer task: one file, or one file per ``by`` group in a ``col=value``
-    folder.  Otherwise the rows go to ``parts`` range partitions (default: the
+    With ``single_file`` one task sorts and writes all rows, spilling to disk as
+    needed: one file, or one file per ``by`` group in a ``col=value`` folder.
+    This suits models that one reader takes as a whole.  Otherwise the rows go to ``parts`` range partitions (default: the
     shuffle partition count), each written as its own part file, so reading
     the part files in name order gives the global order.  The target must not
     exist unless ``mode`` says otherwise.
@@ -101,14 +100,12 @@ def write_model_text(model: DataFrame, path: str, single_file: bool = True,
         return
     order = [k.column() for k in model_order(by)]
     if single_file:
-        ordered = sort_globally(model, model_order(by))
+        ordered = model.repartition(1).sortWithinPartitions(*order)
     else:
         if parts is None:
             parts = int(model.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         ordered = model.repartitionByRange(parts, *order).sortWithinPartitions(*order)
     lines = ordered.select(*by, model_line(ordered).alias("value"))
-    if single_file:
-        lines = lines.coalesce(1)
     writer = lines.write.mode(mode)
     if by:
         writer = writer.partitionBy(*by)
@@ -136,7 +133,7 @@ def read_back_lines(spark: SparkSession, path: str, by: Sequence[str] = (),
                    F.col("_metadata.file_path").alias("_path"),
                    F.col("_metadata.file_block_start").alias("_block"),
                    F.monotonically_increasing_id().alias("_mid")))
-    # One row per file split: a table bounded by the number of splits.
+    # One row per file split.
     chunk_keys = [*by, "_path", "_block"]
     chunks = raw.groupBy(*chunk_keys).agg(F.count(F.lit(1)).alias("_lines"),
                                           F.min("_mid").alias("_first_mid"))
@@ -146,8 +143,7 @@ def read_back_lines(spark: SparkSession, path: str, by: Sequence[str] = (),
     chunks = chunks.withColumn(
         "_before", F.coalesce(F.sum("_lines").over(w.rowsBetween(Window.unboundedPreceding, -1)),
                               F.lit(0)))
-    joined = raw.join(F.broadcast(chunks.select(*chunk_keys, "_first_mid", "_before")),
-                      chunk_keys, "inner")
+    joined = raw.join(chunks.select(*chunk_keys, "_first_mid", "_before"), chunk_keys, "inner")
     line_no = F.col("_before") + F.col("_mid") - F.col("_first_mid") + 1
     keep = ["_path"] if per_file else []
     return joined.select(*by, *keep, line_no.cast("bigint").alias("line_no"), "value")

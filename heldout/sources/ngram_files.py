@@ -6,7 +6,9 @@ parsed, filtered or deduplicated here.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,30 +44,33 @@ def _list_files(spark: SparkSession, path: str) -> list[str]:
 def scan_ngram_sequencefile(spark: SparkSession, path: str, base: str | None = None) -> DataFrame:
     """Read Hadoop SequenceFiles of ``(record number, Text line)`` pairs.
 
-    ``line_id`` is the record key (a ``LongWritable``, or ``IntWritable`` as
-    written by PySpark for small numbers), ``value`` the text exactly as
-    stored, and ``source_file`` the file the record came from, relative to
-    ``base`` when given.  The SequenceFile API is RDD-only, so records pass
-    through Python once here; convert a large corpus to Parquet once and read
-    that afterwards.  Listing the files is metadata work on the driver; the
-    records themselves are read by the executors.
+    ``line_id`` is the record key (a ``LongWritable`` or ``IntWritable``),
+    ``value`` the text exactly as stored, and ``source_file`` the file the
+    record came from, relative to ``base`` when given.  The SequenceFile API is
+    RDD-only, so records pass through Python once here; convert a large corpus
+    to Parquet once and read that afterwards.  All files are read as one data
+    set, however many there are; listing them is metadata work.
     """
-    sc = spark.sparkContext
     files = _list_files(spark, path)
     if not files:
         return spark.createDataFrame([], LINE_SCHEMA)
-    prefix = None
-    if base is not None:
-        qualified = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(base)
-        fs = qualified.getFileSystem(sc._jsc.hadoopConfiguration())
-        prefix = fs.makeQualified(qualified).toString().rstrip("/") + "/"
+    # The reader takes globs joined by commas; it leaves commas inside braces alone.
+    names = ",".join(re.sub(r"([\\{}\[\]*?])", r"\\\1", name).replace(",", r"{\,}") for name in files)
+    pairs = spark.sparkContext.sequenceFile(names).map(lambda pair: (int(pair[0]), pair[1]))
+    rows = spark.createDataFrame(pairs, "line_id long, value string")
+    return rows.select("line_id", _relative(spark, F.input_file_name(), base).alias("source_file"), "value")
 
-    def tagged(name: str):
-        shown = name[len(prefix):] if prefix and name.startswith(prefix) else name
-        return sc.sequenceFile(name).map(lambda kv, shown=shown: (int(kv[0]), shown, kv[1]))
 
-    rdd = sc.union([tagged(f) for f in files])
-    return spark.createDataFrame(rdd, LINE_SCHEMA)
+def _relative(spark: SparkSession, name: Column, base: str | None) -> Column:
+    """A file's name below ``base``, or the full name without one."""
+    if base is None:
+        return name
+    qualified = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(base)
+    fs = qualified.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    # File names may start with file:/ or file:///.
+    prefix = re.sub(r"^(\w+):/+", r"\1:/", fs.makeQualified(qualified).toString().rstrip("/") + "/")
+    short = F.regexp_replace(name, r"^(\w+):/{3}", "$1:/")
+    return F.when(short.startswith(prefix), F.substring(short, len(prefix) + 1, 1 << 30)).otherwise(name)
 
 
 def scan_ngram_text(spark: SparkSession, path: str, base: str | None = None) -> DataFrame:
@@ -76,12 +81,6 @@ def scan_ngram_text(spark: SparkSession, path: str, base: str | None = None) ->
     full name without it); ``line_no`` counts within each file.
     """
     lines = read_back_lines(spark, path, by=(), per_file=True)
-    # File paths come back as URIs; decode them to plain path names.
-    name = F.url_decode(F.col("_path"))
-    if base is not None:
-        jvm = spark.sparkContext._jvm
-        qualified = jvm.org.apache.hadoop.fs.Path(base)
-        fs = qualified.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        prefix = fs.makeQualified(qualified).toString().rstrip("/") + "/"
-        name = F.when(name.startswith(prefix), F.substring(name, len(prefix) + 1, 1 << 30)).otherwise(name)
-    return lines.select(name.alias("source_file"), "line_no", "value")
+    # File paths come back as URIs; decode them to plain path names, where a plus is a plus.
+    name = F.url_decode(F.replace(F.col("_path"), F.lit("+"), F.lit("%2B")))
+    return lines.select(_relative(spark, name, base).alias("source_file"), "line_no", "value")

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from heldout.operators.estimation import estimate
-from heldout.operators.lookup import answer_requests, distinct_requests
+from heldout.operators.lookup import answer_requests
 from heldout.operators.records import bad_line_reasons
 from heldout.operators.ordering import rank_continuations
 from heldout.plans.model import CORPUS, split_records
@@ -47,7 +47,10 @@ def running_half_counts(lines: DataFrame, stop_words: DataFrame | Iterable[str],
 
 
 def _batch_folders(spark: SparkSession, folder: str) -> list[int]:
-    """Batch ids of the ``batch_id=<n>`` folders under ``folder`` (a metadata listing)."""
+    """Batch ids of the completely written ``batch_id=<n>`` folders under ``folder`` (a metadata listing).
+
+    A write that was interrupted leaves a folder without its ``_SUCCESS`` file.
+    """
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(folder)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -56,22 +59,31 @@ def _batch_folders(spark: SparkSession, folder: str) -> list[int]:
     ids = []
     for status in fs.listStatus(path):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("batch_id="):
+        if (status.isDirectory() and name.startswith("batch_id=")
+                and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))):
             ids.append(int(name.split("=", 1)[1]))
     return sorted(ids)
 
 
-def _latest_rows(spark: SparkSession, table_path: str, by: Sequence[str]) -> DataFrame | None:
-    """The last written half counts of every trigram: latest snapshot plus later changes."""
-    snapshots = _batch_folders(spark, f"{table_path}/snapshots")
-    if not _batch_folders(spark, f"{table_path}/changes"):
-        return None
-    changes = spark.read.parquet(f"{table_path}/changes")
+def _latest_rows(spark: SparkSession, table_path: str, by: Sequence[str],
+                 before: int | None = None) -> DataFrame | None:
+    """The last written half counts of every trigram: latest snapshot plus later changes.
+
+    With ``before`` only older snapshots count: a batch that is run again must
+    not trust the snapshot it may have begun to write.
+    """
+    snapshots = [b for b in _batch_folders(spark, f"{table_path}/snapshots") if before is None or b < before]
+    last = snapshots[-1] if snapshots else -1
+    later = [b for b in _batch_folders(spark, f"{table_path}/changes") if b > last]
+    parts = []
     if snapshots:
-        last = snapshots[-1]
-        base = (spark.read.parquet(f"{table_path}/snapshots/batch_id={last}")
-                .withColumn("batch_id", F.lit(last)))
-        changes = base.unionByName(changes.where(F.col("batch_id") > last))
+        parts.append(spark.read.parquet(f"{table_path}/snapshots/batch_id={last}").withColumn("batch_id", F.lit(last)))
+    if later:
+        parts.append(spark.read.option("basePath", f"{table_path}/changes")
+                     .parquet(*[f"{table_path}/changes/batch_id={b}" for b in later]))
+    if not parts:
+        return None
+    changes = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     latest = changes.groupBy(*by, *TRIGRAM).agg(
         F.max_by(F.struct("r0", "r1"), "batch_id").alias("_now"))
     return latest.select(*by, *TRIGRAM, F.col("_now.r0").alias("r0"), F.col("_now.r1").alias("r1"))
@@ -107,7 +119,7 @@ def start_section_counts(lines: DataFrame, stop_words: DataFrame | Iterable[str]
     def publish(changed: DataFrame, batch_id: int) -> None:
         changed.write.mode("overwrite").parquet(f"{table_path}/changes/batch_id={batch_id}")
         if compact_every > 0 and batch_id % compact_every == compact_every - 1:
-            snapshot = _latest_rows(spark, table_path, by)
+            snapshot = _latest_rows(spark, table_path, by, before=batch_id)
             snapshot.write.mode("overwrite").parquet(f"{table_path}/snapshots/batch_id={batch_id}")
         if model_path is not None:
             model = estimate(current_counts(spark, table_path, by), by)
@@ -137,6 +149,7 @@ def start_quarantine(lines: DataFrame, out_path: str, checkpoint_path: str,
 # Buckets of the prefix lookup table: a micro-batch reads only the buckets of
 # the prefixes it asks for.
 LOOKUP_BUCKETS = 256
+LOOKUP_FILES = 4
 
 
 def prefix_bucket(buckets: int = LOOKUP_BUCKETS) -> F.Column:
@@ -144,8 +157,14 @@ def prefix_bucket(buckets: int = LOOKUP_BUCKETS) -> F.Column:
 
 
 def write_prefix_lookup(ranked: DataFrame, path: str, buckets: int = LOOKUP_BUCKETS) -> None:
-    """Store a ranked model partitioned by a hash bucket of its prefix."""
-    ranked.withColumn("bucket", prefix_bucket(buckets)).write.partitionBy("bucket").parquet(path)
+    """Store a ranked model partitioned by a hash bucket of its prefix.
+
+    Rows go to their bucket first, spread over ``LOOKUP_FILES`` files each, so
+    the number of files does not grow with the number of tasks.
+    """
+    spread = F.pmod(F.xxhash64("w1", "w2", "w3"), F.lit(LOOKUP_FILES))
+    (ranked.withColumn("bucket", prefix_bucket(buckets)).repartition("bucket", spread)
+     .write.partitionBy("bucket").parquet(path))
 
 
 def start_request_answers(requests: DataFrame, lookup_path: str, out_path: str, checkpoint_path: str,
@@ -154,15 +173,15 @@ def start_request_answers(requests: DataFrame, lookup_path: str, out_path: str,
     """Answer prefix requests as they arrive against a model fixed for the run.
 
     ``lookup_path`` holds the ranked model written by
-    :func:`write_prefix_lookup`.  Requests repeated in full are answered once,
-    also across restarts (the de-duplication state is checkpointed).  There
+    :func:`write_prefix_lookup`.  Requests with the same ``request_id`` are answered
+    once, also across restarts (the de-duplication state is checkpointed).  There
     is no watermark: late requests are answered like any other.  Each
     micro-batch reads only the model buckets its prefixes fall in (at most
     ``buckets`` ids are listed on the driver) and writes its answers to
     ``<out_path>/batch_id=<n>``, which a replayed batch rewrites identically.
     """
     spark = requests.sparkSession
-    asked = distinct_requests(requests)
+    asked = requests.dropDuplicates(["request_id"])  # the state holds ids only
 
     def answer(batch: DataFrame, batch_id: int) -> None:
         batch = batch.withColumn("bucket", prefix_bucket(buckets))
