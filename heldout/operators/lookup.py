@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heldout.operators.ordering import rank_continuations
-from heldout.operators.sizing import small_enough_to_broadcast
 
 PREFIX = ["w1", "w2"]
 
@@ -62,13 +61,11 @@ def answer_from_model(model: DataFrame, requests: DataFrame,
     """Answer requests from an unranked model ``(by, w1, w2, w3, p)``.
 
     Ranks are per prefix, so only the asked prefixes are ranked: the model is
-    first cut to them by a semi-join (the distinct asked prefixes are
-    broadcast after a row-count check), which gives the same answers as
+    first cut to them by a semi-join, which gives the same answers as
     ranking the whole model.
     """
     asked = distinct_requests(requests)
-    prefixes = asked.select("w1", "w2").where(F.col("w2").isNotNull()).distinct()
-    wanted = model.join(small_enough_to_broadcast(prefixes), ["w1", "w2"], "left_semi")
+    wanted = model.join(asked.select("w1", "w2"), ["w1", "w2"], "left_semi")
     return answer_requests(rank_continuations(wanted, by), asked, by)
 
 
@@ -90,8 +87,7 @@ def prefix_summary(ranked_or_model: DataFrame, by: Sequence[str] = ("corpus",))
 
 def stored_probabilities(model_rows: DataFrame) -> DataFrame:
     """One ``p`` per trigram of a published model: repeats once, the largest ``p`` if several."""
-    return (model_rows.select("w1", "w2", "w3", "p").distinct()
-            .groupBy("w1", "w2", "w3").agg(F.max("p").alias("p")))
+    return model_rows.groupBy("w1", "w2", "w3").agg(F.max("p").alias("p"))
 
 
 def lookup_stored(model_rows: DataFrame, requests: DataFrame) -> DataFrame:

@@ -46,15 +46,11 @@ def merge_counts(old: DataFrame, new: DataFrame) -> DataFrame:
     missing side adds 0, merged zero totals are dropped, and ``origin`` says
     where the trigram was present: ``old``, ``new`` or ``both``.
     """
-    o = old.select(*TRIGRAM, F.col("r0").alias("_o0"), F.col("r1").alias("_o1"), F.lit(True).alias("_old"))
-    n = new.select(*TRIGRAM, F.col("r0").alias("_n0"), F.col("r1").alias("_n1"), F.lit(True).alias("_new"))
-    merged = o.join(n, TRIGRAM, "full_outer")
-    zero = F.lit(0).cast("bigint")
-    r0 = F.coalesce("_o0", zero) + F.coalesce("_n0", zero)
-    r1 = F.coalesce("_o1", zero) + F.coalesce("_n1", zero)
-    origin = (F.when(F.col("_old") & F.col("_new"), F.lit("both"))
-              .when(F.col("_old"), F.lit("old")).otherwise(F.lit("new")))
-    out = merged.select(*TRIGRAM, r0.alias("r0"), r1.alias("r1"), origin.alias("origin"))
+    both = (old.select(*TRIGRAM, "r0", "r1", F.lit("old").alias("origin"))
+            .unionByName(new.select(*TRIGRAM, "r0", "r1", F.lit("new").alias("origin"))))
+    origin = F.when(F.min("origin") == F.max("origin"), F.min("origin")).otherwise(F.lit("both"))
+    out = both.groupBy(*TRIGRAM).agg(F.sum("r0").cast("bigint").alias("r0"), F.sum("r1").cast("bigint").alias("r1"),
+                                     origin.alias("origin"))
     out = out.withColumn("r", F.col("r0") + F.col("r1")).where(F.col("r") > 0)
     return out.select(*TRIGRAM, "r0", "r1", "r", "origin")
 

@@ -81,15 +81,20 @@ def join_keys_null_safe(left: DataFrame, right: DataFrame, keys, how: str = "inn
     return joined.drop(*[f"_k_{k}" for k in keys])
 
 
+#: Inputs below this size are spread over the cores; larger ones arrive in many splits.
+SMALL_INPUT_BYTES = 1 << 30
+
+
 def spread_small_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan with fewer partitions than cores (a file of one or two row groups).
+    """Spread a small scan, which may be a file of one or two row groups, over the cores.
 
-    A large input already arrives in many splits and is returned unchanged;
-    a small one is hash-partitioned on all its columns, which is deterministic
-    on retry without the local sort a round-robin repartition needs.
+    The size comes from the plan's statistics, so no job runs to find it.  A
+    large input is returned unchanged; a small one is hash-partitioned on all
+    its columns, which is deterministic on retry without the local sort a
+    round-robin repartition needs.
     """
-    if min_partitions is None:
-        min_partitions = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < min_partitions:
-        return df.repartition(min_partitions, *[F.col(c) for c in df.columns])
-    return df
+    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    if size >= SMALL_INPUT_BYTES:
+        return df
+    return df.repartition(min_partitions or df.sparkSession.sparkContext.defaultParallelism,
+                          *[F.col(c) for c in df.columns])

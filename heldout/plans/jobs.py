@@ -17,7 +17,8 @@ from heldout.operators.estimation import estimate
 from heldout.operators.ordering import rank_continuations
 from heldout.operators.records import bad_line_reasons, split_corpus
 from heldout.operators.saved_counts import combine_batches, merge_counts, saved_totals
-from heldout.plans.model import CORPUS, count_trigrams, kept_records, model_from_counts, split_records
+from heldout.operators.sizing import materialize
+from heldout.plans.model import CORPUS, count_trigrams, kept_records, split_records
 from heldout.sources.counts_store import load_counts, save_counts
 from heldout.sources.model_text import scan_model_tsv, write_model_text
 
@@ -63,7 +64,8 @@ def estimate_probabilities_job(saved: DataFrame, model_path: str) -> DataFrame:
     are dropped; the model is written as part files of ``w1 w2 w3 TAB p``
     lines.  Returns ``(w1, w2, w3, r0, r1, r, p)``.
     """
-    model = estimate(saved_totals(saved), by=(), keep=("r0", "r1"))
+    counts = materialize(saved_totals(saved), "saved-totals")
+    model = materialize(estimate(counts, by=(), keep=("r0", "r1")), "probabilities")
     write_model_text(model, model_path, single_file=False)
     return model.select("w1", "w2", "w3", "r0", "r1", "r", "p")
 
@@ -88,7 +90,8 @@ def trigram_model_job(lines: DataFrame, stop_words: DataFrame | Iterable[str], c
     counts = count_trigrams(split_records(lines, stop_words, seed, by), by)
     save_counts(counts, counts_path, by)
     counts = load_counts(spark, counts_path, by)
-    probs = estimate(counts, by, n)
+    # The files and the ranks read the probabilities again.
+    probs = materialize(estimate(counts, by, n), "probabilities")
     write_model_text(probs, model_path, single_file=True, by=by)
     return rank_continuations(probs, by)
 
@@ -99,8 +102,8 @@ def merge_new_counts_job(saved: DataFrame, merged_lines: DataFrame | None, new_l
 
     ``merged_lines`` lists the ``line_id`` values merged before (or ``None``);
     lines listed there are skipped, so a rerun of the same lines changes
-    nothing.  The merged counts go to ``out_path`` and the merged line ids to
-    ``ledger_path``.
+    nothing.  The merged counts go to ``out_path`` and the ids of all lines
+    merged so far, now and before, to ``ledger_path``: give that to the next run.
     """
     fresh = new_lines
     if merged_lines is not None:
@@ -108,7 +111,10 @@ def merge_new_counts_job(saved: DataFrame, merged_lines: DataFrame | None, new_l
     counts = count_trigrams(split_records(fresh, stop_words, seed))
     merged = merge_counts(combine_batches(saved), corpus_free(counts))
     merged.write.mode("errorifexists").parquet(out_path)
-    fresh.select("line_id").write.mode("errorifexists").parquet(ledger_path)
+    done = fresh.select("line_id")
+    if merged_lines is not None:
+        done = done.unionByName(merged_lines.select("line_id"))
+    done.write.mode("errorifexists").parquet(ledger_path)
     spark = saved.sparkSession
     return spark.read.schema(merged.schema).parquet(out_path)
 
@@ -121,7 +127,7 @@ def corpus_free(counts: DataFrame) -> DataFrame:
 
 def incremental_model(merged: DataFrame, model_path: str | None = None) -> DataFrame:
     """Re-estimate and reorder the whole model over merged counts, as one corpus."""
-    counts = merged.select("w1", "w2", "w3", "r0", "r1", "r")
+    probs = materialize(estimate(merged.select("w1", "w2", "w3", "r0", "r1", "r"), by=()), "probabilities")
     if model_path is not None:
-        write_model_text(estimate(counts, by=()), model_path, single_file=True)
-    return model_from_counts(counts, by=())
+        write_model_text(probs, model_path, single_file=True)
+    return rank_continuations(probs, ())
