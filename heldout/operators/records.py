@@ -39,7 +39,7 @@ def _parsed_parts(lines: DataFrame) -> DataFrame:
                         strict_count(F.get(F.col("_fields"), 2)).alias("_count"))
 
 
-def parse_records(lines: DataFrame) -> DataFrame:
+def parse_records(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Split each raw line into corpus, three words, year and count.
 
     ``lines`` has ``line_id``, ``source_file`` and ``value``
@@ -47,12 +47,14 @@ def parse_records(lines: DataFrame) -> DataFrame:
     formed when it has at least three tab fields and its n-gram at least three
     space-separated tokens; extra tokens and fields are ignored.  A count that
     is not a plain non-negative integer is null (a bad count).  Words, year and
-    count are null for lines that are not well formed.
+    count are null for lines that are not well formed.  ``keep`` names further
+    columns of ``lines`` to carry along.
     """
     parts = _parsed_parts(lines)
     ok = (F.size("_fields") >= 3) & (F.size("_tokens") >= 3)
     return parts.select(
         "line_id",
+        *keep,
         corpus_of("source_file").alias("corpus"),
         F.when(ok, F.get("_tokens", 0)).alias("w1"),
         F.when(ok, F.get("_tokens", 1)).alias("w2"),

@@ -8,18 +8,20 @@ folder.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heldout.operators.estimation import estimate
 from heldout.operators.ordering import rank_continuations
-from heldout.operators.records import bad_line_reasons, split_corpus
+from heldout.operators.records import bad_line_reasons, parse_records, split_corpus
 from heldout.operators.saved_counts import combine_batches, merge_counts, saved_totals
 from heldout.operators.sizing import materialize
 from heldout.plans.model import CORPUS, count_trigrams, kept_records, split_records
 from heldout.sources.counts_store import load_counts, save_counts
+from heldout.sources.ngram_files import list_files, scan_ngram_sequencefile
 from heldout.sources.model_text import scan_model_tsv, write_model_text
 
 
@@ -57,6 +59,38 @@ def count_trigrams_strict(lines: DataFrame, stop_words: DataFrame | Iterable[str
     return count_trigrams(split_corpus(checked, seed), by)
 
 
+def count_trigrams_strict_job(lines: DataFrame, stop_words: DataFrame | Iterable[str], counts_path: str,
+                              seed: int = 42, by: Sequence[str] = CORPUS) -> DataFrame:
+    """Strict counting that writes the counts; a bad count ends it before a table appears."""
+    save_counts(count_trigrams_strict(lines, stop_words, seed, by), counts_path, by)
+    return load_counts(lines.sparkSession, counts_path, by)
+
+
+def ingest_files_job(spark: SparkSession, path: str, table_path: str) -> DataFrame:
+    """Take new sequence files under ``path`` into a records table, each file once; return the table.
+
+    Usable records go to ``<table>/records``, others with their reason to
+    ``<table>/quarantine``, in a folder for each run.  The run's file names are
+    listed in ``<table>/taken`` last, and only runs listed there are read: what
+    an interrupted run has written is left out, and the next run takes its files.
+    """
+    taken = f"{table_path}/taken"
+    done = spark.read.parquet(taken) if list_files(spark, taken) else spark.createDataFrame([], "run string, file string")
+    known = {row.file for row in done.select("file").collect()}  # names only, like the listing itself
+    new = [file for file in list_files(spark, path) if file not in known]
+    if new:
+        run = uuid.uuid4().hex
+        lines = materialize(scan_ngram_sequencefile(spark, new, base=path), "new-lines")
+        usable = parse_records(lines, keep=("source_file",)).where("well_formed AND occurrences IS NOT NULL")
+        usable.drop("well_formed").write.parquet(f"{table_path}/records/run={run}")
+        bad_line_reasons(lines).write.parquet(f"{table_path}/quarantine/run={run}")
+        spark.createDataFrame([(run, file) for file in new], "run string, file string").coalesce(1).write.mode("append").parquet(taken)
+    if not new and not known:
+        return parse_records(scan_ngram_sequencefile(spark, []), keep=("source_file",)).drop("well_formed")
+    runs = sorted(row.run for row in spark.read.parquet(taken).select("run").distinct().collect())
+    return spark.read.parquet(*[f"{table_path}/records/run={run}" for run in runs])
+
+
 def estimate_probabilities_job(saved: DataFrame, model_path: str) -> DataFrame:
     """Estimation step restarted from saved half counts, as one corpus.
 

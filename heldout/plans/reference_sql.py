@@ -84,6 +84,9 @@ ranked AS (
     FROM model
 )"""
 
+#: The steps from lines to the ranked model, for further statements to build on.
+COUNTS_STEPS = _COUNTS
+
 PARSE_RECORDS_SQL = "WITH " + _PARSED + "\nSELECT * FROM parsed"
 FILTER_MALFORMED_SQL = "WITH " + _PARSED + "\nSELECT * FROM wellformed"
 FILTER_STOPWORDS_SQL = "WITH " + _PARSED + "\nSELECT * FROM kept"

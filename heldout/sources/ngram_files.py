@@ -7,6 +7,7 @@ parsed, filtered or deduplicated here.
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ LINE_SCHEMA = T.StructType([
 ])
 
 
-def _list_files(spark: SparkSession, path: str) -> list[str]:
+def list_files(spark: SparkSession, path: str) -> list[str]:
     """Fully qualified names of the data files under ``path`` (a file, folder or glob)."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -41,9 +42,10 @@ def _list_files(spark: SparkSession, path: str) -> list[str]:
     return sorted(found)
 
 
-def scan_ngram_sequencefile(spark: SparkSession, path: str, base: str | None = None) -> DataFrame:
+def scan_ngram_sequencefile(spark: SparkSession, path: str | Sequence[str], base: str | None = None) -> DataFrame:
     """Read Hadoop SequenceFiles of ``(record number, Text line)`` pairs.
 
+    ``path`` is a file, folder or glob, or a list of files from ``list_files``.
     ``line_id`` is the record key (a ``LongWritable`` or ``IntWritable``),
     ``value`` the text exactly as stored, and ``source_file`` the file the
     record came from, relative to ``base`` when given.  The SequenceFile API is
@@ -51,7 +53,7 @@ def scan_ngram_sequencefile(spark: SparkSession, path: str, base: str | None = N
     to Parquet once and read that afterwards.  All files are read as one data
     set, however many there are; listing them is metadata work.
     """
-    files = _list_files(spark, path)
+    files = list_files(spark, path) if isinstance(path, str) else path
     if not files:
         return spark.createDataFrame([], LINE_SCHEMA)
     # The reader takes globs joined by commas; it leaves commas inside braces alone.
