@@ -47,16 +47,15 @@ def count_trigrams_strict(lines: DataFrame, stop_words: DataFrame | Iterable[str
                           by: Sequence[str] = CORPUS) -> DataFrame:
     """Strict counting: a kept record with a bad count stops the job.
 
-    Malformed lines are still dropped silently; only a record that survives
-    the stop filter and has no valid count raises an error when the counts
-    are computed.
+    Malformed lines are still dropped silently, and so are bad counts of
+    records with a stop word.  The check is a pass of its own: an error raised
+    inside the counting could also meet records that the stop list drops.
     """
     kept = kept_records(lines, stop_words, by)
-    checked = kept.withColumn("occurrences", F.when(
-        F.col("occurrences").isNull(),
-        F.raise_error(F.concat(F.lit("bad count in line "), F.col("line_id").cast("string")))
-    ).otherwise(F.col("occurrences")).cast("bigint"))
-    return count_trigrams(split_corpus(checked, seed), by)
+    bad = kept.where(F.col("occurrences").isNull()).select("line_id").first()
+    if bad is not None:
+        raise ValueError(f"bad count in line {bad.line_id}")
+    return count_trigrams(split_corpus(kept, seed), by)
 
 
 def count_trigrams_strict_job(lines: DataFrame, stop_words: DataFrame | Iterable[str], counts_path: str,
