@@ -16,6 +16,7 @@ from heldout.llm.language import learn_languages, predict_languages
 from heldout.llm.license_scan import scan_licenses
 from heldout.llm.near_dedup import near_duplicates
 from heldout.llm.sentencepiece_codec import encode_documents, load_codec
+from heldout.llm.shipping import ship_package
 from heldout.llm.source_mix import mixing_order
 from heldout.llm.token_store import load_tokenizer, read_token_store, write_token_store
 from heldout.llm.toxicity import learn_toxicity, toxicity_scores
@@ -24,6 +25,8 @@ from heldout.operators.sizing import scratch_path
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One table of the folder; also sees to it that the workers can run this package."""
+    ship_package(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
