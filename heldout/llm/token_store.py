@@ -92,6 +92,7 @@ class ByteTokenizer:
     """
 
     _CUT = re.compile(r"(?<=\S) (?=\S)")
+    _TWO_BLANKS = re.compile(r"\s\s")
 
     def __init__(self, definition: str):
         self.definition, self.known = definition, {}
@@ -111,6 +112,11 @@ class ByteTokenizer:
         for name, i in names.items():
             self.bytes_of[i] = len(name)
 
+    def _cut(self, text: str) -> list[str]:
+        if text != text.strip() or self._TWO_BLANKS.search(text):
+            return self._CUT.split(text)
+        return text.split(" ")  # the same where each space stands alone, and faster
+
     def _learn(self, chunks: Sequence[str]) -> None:
         """Encode new chunks, each with the space before it, as one text, and cut the ids by their bytes."""
         coded = self.library.encode_batch_fast([" " + " ".join(chunks)], add_special_tokens=False)[0]
@@ -123,7 +129,7 @@ class ByteTokenizer:
 
     def encode(self, texts: Sequence[str]) -> list[bytes]:
         """Each text's ids as 4-byte integers."""
-        cut = [self._CUT.split(text) for text in texts]
+        cut = [self._cut(text) for text in texts]
         new = {chunk for chunks in cut for chunk in chunks[1:] if chunk not in self.known}
         if len(self.known) + len(new) > KEPT_CHUNKS:
             self.known.clear()
