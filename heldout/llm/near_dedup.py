@@ -3,23 +3,27 @@
 MinHash with tensored banding.  Each document gets a few small hash
 collections; the keys of its many tables are all pairs of collections, so the
 number of minhashes computed grows with the square root of the number of
-tables.  Documents with equal shingle sets are put together first, candidates
-are linked to the smallest document of their table bucket, and every link is
-confirmed on the full shingle sets.
+tables.  Documents with equal shingle sets are put together first, and every
+link is confirmed on the full shingle sets.  Documents are first compared with
+the smallest one of each table bucket, which joins most groups; then all pairs
+of a bucket that still lie in different groups are compared, but for those that
+a bound on their common shingles rules out.
 
 With the standard 12 collections of 3 minhashes there are 66 tables of 6, and
 two documents at a similarity of exactly 0.8 share a bucket with a probability
-of 0.997 (0.99999 at 0.9).  Candidate search is complete up to that.
+of 0.997 (0.99999 at 0.9).  Every pair that shares a bucket is decided.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations
+from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heldout.llm.components import connected_components, written
@@ -30,6 +34,10 @@ from heldout.operators.sizing import materialize
 COLLECTIONS = 12
 HASHES = 3
 _BANDS = [f"band{i}" for i in range(COLLECTIONS)]
+_TABLES = list(combinations(range(COLLECTIONS), 2))
+#: Words of 64 bits in a set's sketch.
+SKETCH = 16
+_SKETCH = [f"sketch{i}" for i in range(SKETCH)]
 _SIGNATURE_SCHEMA = ", ".join(["id long", "n_shingles long", "set1 long", "set2 long", *(f"{b} long" for b in _BANDS)])
 
 
@@ -64,17 +72,77 @@ def _signatures(docs: DataFrame, width: int) -> DataFrame:
     return docs.mapInArrow(sign, _SIGNATURE_SCHEMA)
 
 
-def _candidates(sets: DataFrame) -> DataFrame:
-    """``(a, b, tables)``: document ``a``, the smallest document ``b`` of a bucket it is in, how often."""
-    keys = sets.select("id", F.explode(F.array(*[
-        F.xxhash64(F.lit(i * COLLECTIONS + j), _BANDS[i], _BANDS[j])
-        for i, j in combinations(range(COLLECTIONS), 2)])).alias("key"))
+def _members(sets: DataFrame) -> DataFrame:
+    """``(key, tab, id, b)``: the documents of every bucket that has several, and the smallest of them."""
+    keys = sets.select("id", F.posexplode(F.array(*[
+        F.xxhash64(F.lit(i * COLLECTIONS + j), _BANDS[i], _BANDS[j]) for i, j in _TABLES])).alias("tab", "key"))
     shared = materialize(keys.groupBy("key").agg(F.min("id").alias("b"), F.count("*").alias("n"))
                          .filter("n > 1").select("key", "b"), "buckets")
-    found = keys.join(shared, "key").filter("id <> b").groupBy("id", "b").agg(F.count("*").alias("tables"))
+    return materialize(keys.join(shared, "key").select("key", "tab", "id", "b"), "members")
+
+
+def _candidates(members: DataFrame) -> DataFrame:
+    """``(a, b, tables)``: document ``a``, the smallest document ``b`` of a bucket it is in, how often."""
+    found = members.filter("id <> b").groupBy("id", "b").agg(F.count("*").alias("tables"))
     return materialize(found.withColumnRenamed("id", "a"), "candidates")
 
 
+def sketches_of(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Per set, one bit for each of ``64 * SKETCH`` places: whether an odd number of its hashes falls there.
+
+    Two sketches differ in at most as many bits as there are hashes in only one of the sets.
+    """
+    place = mix(hashes)
+    word, bit = (place >> np.uint64(6)) % np.uint64(SKETCH), np.uint64(1) << (place & np.uint64(63))
+    return np.stack([np.bitwise_xor.reduceat(np.where(word == w, bit, np.uint64(0)), starts) for w in range(SKETCH)])
+
+
+def _sketches(docs: DataFrame, width: int) -> DataFrame:
+    """``(id, sketch0, ...)`` of every document with words."""
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, hashes, bounds in shingle_sets(batch.column(1).to_pylist(), width):
+                filled = np.flatnonzero(np.diff(bounds))
+                if len(filled):
+                    words = sketches_of(hashes, bounds[:-1][filled]).view(np.int64)
+                    yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(first + filled)), *map(pa.array, words)],
+                                                     names=["id", *_SKETCH])
+
+    return docs.mapInArrow(sketch, ", ".join(f"{c} long" for c in ["id", *_SKETCH]))
+
+
+def _undecided(members: DataFrame, classes: DataFrame, groups: DataFrame, docs: DataFrame,
+               width: int, percent: int) -> DataFrame:
+    """The pairs ``(a, b)`` that share a bucket, lie in different groups and may overlap by ``percent``."""
+    grouped = (members.join(groups.toDF("id", "component"), "id", "left")
+               .select("key", "tab", "id", F.coalesce("component", "id").alias("component")))
+    mixed = (grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+             .filter("low < high").select("key", "low"))
+    grouped = materialize(grouped.join(mixed, "key"), "mixed-buckets")
+    ids = written(grouped.select("id").distinct(), "undecided")
+    sketches = _sketches(rows_that_may_match(docs, "id", ids), width)
+    traits = materialize(classes.select("id", "n_shingles", *_BANDS).join(ids, "id", "left_semi").join(sketches, "id"), "sketches")
+    rows = materialize(grouped.join(traits, "id"), "sketched-buckets")
+    # Of two groups the one with the larger number looks for the other, so the lowest of a bucket need not look.
+    x, y = rows.filter("component > low").alias("x"), rows.alias("y")
+
+    def both(name: str) -> tuple[Column, Column]:
+        return F.col(f"x.{name}"), F.col(f"y.{name}")
+
+    # A pair may share many buckets; it counts in the first, that of its first two equal bands.
+    equal = reduce(add, [F.when(both(band)[0] == both(band)[1], 1 << i).otherwise(0) for i, band in enumerate(_BANDS)])
+    up_to = F.get(F.array(*[F.lit((2 << j) - 1) for _, j in _TABLES]), F.col("x.tab"))
+    own = F.get(F.array(*[F.lit(1 << i | 1 << j) for i, j in _TABLES]), F.col("x.tab"))
+    # Sets overlap enough exactly if the shingles in only one of them are at most this share of both sizes.
+    left, right = both("n_shingles")
+    apart = F.greatest(F.abs(left - right), reduce(add, [F.bit_count(a.bitwiseXOR(b)) for a, b in map(both, _SKETCH)]))
+    pairs = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.component") > F.col("y.component"))
+                   & (apart * (100 + percent) <= (left + right) * (100 - percent))
+                   & (equal.bitwiseAND(up_to) == own))
+    return materialize(pairs.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")), "undecided-pairs")
+
+
 def _followed(links: DataFrame) -> DataFrame:
     """Each document's link replaced by the link of the document it leads to, if that has one."""
     onward = links.toDF("b", "next")
@@ -123,8 +191,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     signed = materialize(_signatures(docs, width), "signatures")
     # Equal sets have equal digests and bands; their smallest document stands for them.
     classes = written(signed.filter("n_shingles > 0").groupBy("set1", "set2", *_BANDS)
-                      .agg(F.min("id").alias("id")), "classes")
-    candidates = _candidates(classes)
+                      .agg(F.min("id").alias("id"), F.min("n_shingles").alias("n_shingles")), "classes")
+    members = _members(classes)
+    candidates = _candidates(members)
     # First each document's most promising link, then all that still join different groups.
     best = candidates.groupBy("a").agg(F.max(F.struct("tables", "b")).alias("best")).select("a", "best.b")
     links = written(_confirmed(best, docs, width, percent), "links")
@@ -133,6 +202,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                          .join(groups.toDF("a", "group_a"), "a", "left").join(groups.toDF("b", "group_b"), "b", "left")
                          .filter(F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select("a", "b"), "open-links")
     groups = connected_components(links.unionByName(_confirmed(open_links, docs, width, percent)))
+    # Then every other pair of a bucket that would join two groups.
+    late = written(_confirmed(_undecided(members, classes, groups, docs, width, percent), docs, width, percent), "late-links")
+    if not late.isEmpty():
+        groups = connected_components(groups.toDF("a", "b").unionByName(late))
     labelled = written(classes.join(groups, F.col("id") == F.col("node"), "left")
                         .select("set1", "set2", F.coalesce("component", "id").alias("component_id")), "labelled")
     return (signed.select("id", "n_shingles", "set1", "set2").join(labelled, ["set1", "set2"], "left")

@@ -78,6 +78,14 @@ def test_near_duplicates_equal_brute_force(spark, width):
     assert sorted(r.doc_id for r in kept.collect()) == [i for i, *_, stays in got if stays]
 
 
+def test_near_duplicates_that_no_bucket_starts_with(spark):
+    # The first 60 texts are in every bucket of the last 10 but share only 77 % with them; the last share 81 %.
+    base = [f"w{i}" for i in range(170)]
+    texts = [" ".join(base + [f"own{i}x{k}" for k in range(30 if i < 60 else 20)]) for i in range(70)]
+    got = near_duplicates(frame(spark, texts), width=1).filter("NOT kept").collect()
+    assert sorted((r.doc_id, r.component_id) for r in got) == [(i, 60) for i in range(61, 70)]
+
+
 def test_near_duplicates_without_rows(spark):
     docs = frame(spark, ["a"]).limit(0)
     assert near_duplicates(docs).count() == 0
