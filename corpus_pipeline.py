@@ -14,7 +14,7 @@ from heldout.llm.language import drop_undetermined, learn_languages
 from heldout.llm.near_dedup import drop_near_duplicates
 from heldout.llm.queries import table, tokenizer_file
 from heldout.llm.sentencepiece_codec import encode_documents, load_codec
-from heldout.llm.source_mix import mixed
+from heldout.llm.source_mix import mixed, with_places
 from heldout.operators.sizing import materialize
 
 
@@ -39,8 +39,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace each text by its SentencePiece ids, in the mixed order."""
-    return encode_documents(docs, load_codec(tokenizer_file("piece_bpe_32k.model")))
+    """Replace each text by its SentencePiece ids; sorting by ``slot, place, doc_id`` gives the mixed order."""
+    return with_places(encode_documents(docs, load_codec(tokenizer_file("piece_bpe_32k.model"))), docs)
 
 
 STAGES = [

@@ -98,14 +98,29 @@ def mixing_order(docs: DataFrame, parts: Mapping[str | None, int] | None = None,
                     (F.floor(F.col("block") / F.col("parts")) * period + F.col("first_slot")).alias("slot")))
 
 
+def _places(docs: DataFrame, id_col: str, **options) -> DataFrame:
+    """``(ordered_id, at)``: the first place of each id in the mixed order."""
+    return (mixing_order(docs, id_col=id_col, **options).groupBy(F.col("doc_id").alias("ordered_id"))
+            .agg(F.min(F.struct("slot", "source", "place")).alias("at")))
+
+
+def with_places(rows: DataFrame, docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
+    """``rows`` made from ``docs``, with the ``slot`` and ``place`` of their document.
+
+    Sorting by ``slot, place`` and the id gives the mixed order, however the rows are stored.
+    """
+    order = _places(docs, id_col, **options)
+    return (rows.join(order, F.col(id_col).eqNullSafe(F.col("ordered_id")), "left")
+            .select(*rows.columns, F.col("at.slot").alias("slot"), F.col("at.place").alias("place")))
+
+
 def mixed(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
     """All documents, unchanged, written and read in mixed order.
 
     Rows repeated with the same id stand next to each other.
     """
-    order = (mixing_order(docs, id_col=id_col, **options).groupBy(F.col("doc_id").alias("ordered_id"))
-             .agg(F.min(F.struct("slot", "source", "place")).alias("at")))
+    order = _places(docs, id_col, **options)
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (docs.select(F.struct("*").alias("row")).join(order, F.col(f"row.{id_col}") == F.col("ordered_id"), "left")
+    return (docs.select(F.struct("*").alias("row")).join(order, F.col(f"row.{id_col}").eqNullSafe(F.col("ordered_id")), "left")
             .repartitionByRange(partitions, "at", "ordered_id").sortWithinPartitions("at", "ordered_id")
             .select("row.*"))
