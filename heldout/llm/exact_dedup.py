@@ -45,11 +45,11 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     One row per document: ``doc_id``, ``keep_id`` (largest id of the group),
     ``group_size``, ``kept`` and ``text_sha256`` of the normalised text.  Null
     texts are equal to empty ones.  A row that occurs twice with the same id
-    counts twice and gives two equal rows.
+    counts twice and gives two equal rows.  A null id is smaller than all others.
     """
     ordinary, hot = _split_by_heat(_keyed(docs, id_col, text_col, F.lit(None)))
     members = (F.max("id").alias("keep_id"), F.count("*").alias("group_size"),
-               F.collect_list("id").alias("ids"))
+               F.collect_list(F.struct("id")).alias("ids"))  # a bare null would be skipped
     whole = ordinary.groupBy("digest", "content").agg(*members)
     # A salted list holds at most about an average partition's share of the rows.
     salted = (hot.withColumn("salt", F.pmod(F.xxhash64("id"), F.col("salts")))
@@ -62,19 +62,20 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                 .join(winners, (F.col("digest") == F.col("d")) & (F.col("content") == F.col("c"))))
     columns = ("digest", "keep_id", "group_size", "ids")
     return (whole.select(*columns).unionByName(combined.select(*columns))
-            .select(F.explode("ids").alias("doc_id"), "keep_id", "group_size", "digest")
+            .select(F.explode("ids").alias("member"), "keep_id", "group_size", "digest")
+            .withColumn("doc_id", F.col("member.id"))
             .select("doc_id", "keep_id", "group_size",
-                    (F.col("doc_id") == F.col("keep_id")).alias("kept"),
+                    F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
                     F.col("digest").alias("text_sha256")))
 
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The document with the largest id of each group of equal texts, all columns unchanged.
 
-    Rows repeated with the same id and text leave one row.
+    Rows repeated with the same id and text leave one row.  A null id is smaller than all others.
     """
     ordinary, hot = _split_by_heat(_keyed(docs, id_col, text_col, F.struct(F.col("*"))))
-    latest = (F.max_by("carried", "id").alias("carried"), F.max("id").alias("id"))
+    latest = (F.max_by("carried", F.struct("id")).alias("carried"), F.max("id").alias("id"))
     salted = (hot.withColumn("salt", F.pmod(F.xxhash64("id"), F.col("salts")))
               .groupBy("digest", "salt", "content").agg(*latest))
     return (ordinary.groupBy("digest", "content").agg(*latest).select("carried")

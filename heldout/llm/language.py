@@ -121,12 +121,19 @@ def predict_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_
 
 
 def drop_undetermined(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` in a language the model can tell, all columns unchanged."""
+    """The rows of ``docs`` in a language the model can tell, all columns unchanged.
+
+    If the model has learned no language, every text with a letter stays.
+    """
     shared, place = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index(text_col)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names, _ = _predict(shared.value, batch.column(place).to_pylist())
-            yield batch.filter(pa.array([name != UNDETERMINED for name in names], pa.bool_()))
+            texts = batch.column(place).to_pylist()
+            if shared.value.languages:
+                stays = [name != UNDETERMINED for name in _predict(shared.value, texts)[0]]
+            else:
+                stays = [bool(text and _LETTER.search(text)) for text in texts]
+            yield batch.filter(pa.array(stays, pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)

@@ -45,6 +45,14 @@ def test_exact_duplicates_of_repeated_rows_and_no_rows(spark):
     assert drop_exact_duplicates(docs.limit(0)).count() == 0
 
 
+def test_exact_duplicates_keep_documents_without_an_id(spark):
+    docs = frame(spark, ["a", "A", "b", "c", *["hot"] * 40], [None, 1, None, 2, *[None] * 40])
+    got = exact_duplicates(docs).filter("text_sha256 <> sha2('hot', 256)").select("doc_id", "keep_id", "group_size", "kept")
+    assert set(map(tuple, got.collect())) == {(None, 1, 2, False), (1, 1, 2, True), (None, None, 1, True), (2, 2, 1, True)}
+    assert exact_duplicates(docs).count() == 44
+    assert sorted(r.text for r in drop_exact_duplicates(docs).collect()) == ["A", "b", "c", "hot"]
+
+
 def expected_components(rows, width, percent):
     sets = {}
     for i, text in rows:
