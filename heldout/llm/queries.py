@@ -11,6 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from heldout.llm.decontamination import contaminated_documents
 from heldout.llm.exact_dedup import exact_duplicates
 from heldout.llm.language import learn_languages, predict_languages
 from heldout.llm.license_scan import scan_licenses
@@ -91,3 +92,8 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that every document states."""
     return scan_licenses(table(spark, data_dir, "documents"))
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its words that lie in passages of benchmark items."""
+    return contaminated_documents(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))

@@ -40,25 +40,29 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-def word_hashes(data: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and first byte position of every word of ``data``.
+def span_hashes(raw: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, first and end position of every run of bytes of ``raw`` that are ``inside`` a word.
 
     A word's hash is a polynomial over its bytes, taken from prefix sums: the
     sum up to its end less the sum up to its start, divided by the power at its
     start (odd numbers have inverses modulo 2**64).
     """
-    raw = np.frombuffer(data, np.uint8)
-    blank = (raw == 32) | ((raw >= 9) & (raw <= 13))
-    edge = np.flatnonzero(np.diff(np.concatenate(([True], blank, [True])).astype(np.int8)))
+    edge = np.flatnonzero(np.diff(np.concatenate(([False], inside, [False])).astype(np.int8)))
     starts, ends = edge[0::2], edge[1::2]
     sums = np.zeros(len(raw) + 1, np.uint64)
     np.cumsum(_BYTE_CODES[raw] * _powers(_POWER_BASE, len(raw)), out=sums[1:])
     inverse = _powers(pow(_POWER_BASE, -1, 1 << 64), len(raw) + 1)
     value = (sums[ends] - sums[starts]) * inverse[starts]
-    return mix(value + (ends - starts).astype(np.uint64)), starts
+    return mix(value + (ends - starts).astype(np.uint64)), starts, ends
+
+
+def word_hashes(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and first byte position of every word of ``data``."""
+    raw = np.frombuffer(data, np.uint8)
+    return span_hashes(raw, (raw != 32) & ((raw < 9) | (raw > 13)))[:2]
 
 
-def _blocks(sizes: np.ndarray) -> Iterator[tuple[int, int]]:
+def blocks(sizes: np.ndarray) -> Iterator[tuple[int, int]]:
     """Ranges of texts with at most ``BLOCK_BYTES`` bytes, or a single longer text."""
     first, total = 0, 0
     for i, size in enumerate(sizes):
@@ -77,7 +81,7 @@ def shingle_sets(texts: Sequence[str | None], width: int) -> Iterator[tuple[int,
     ``hashes[bounds[i]:bounds[i + 1]]``; null counts as empty.
     """
     encoded = [(t or "").encode("utf-8", "surrogatepass").lower() for t in texts]
-    for first, last in _blocks(np.array([len(e) + 1 for e in encoded])):
+    for first, last in blocks(np.array([len(e) + 1 for e in encoded])):
         block = encoded[first:last]
         words, starts = word_hashes(b" ".join(block))
         begins = np.concatenate(([0], np.cumsum([len(e) + 1 for e in block])))
