@@ -62,11 +62,11 @@ def word_hashes(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     return span_hashes(raw, (raw != 32) & ((raw < 9) | (raw > 13)))[:2]
 
 
-def blocks(sizes: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Ranges of texts with at most ``BLOCK_BYTES`` bytes, or a single longer text."""
+def blocks(sizes: np.ndarray, limit: int = BLOCK_BYTES) -> Iterator[tuple[int, int]]:
+    """Ranges of texts with at most ``limit`` bytes, or a single longer text."""
     first, total = 0, 0
     for i, size in enumerate(sizes):
-        if i > first and total + size > BLOCK_BYTES:
+        if i > first and total + size > limit:
             yield first, i
             first, total = i, 0
         total += size

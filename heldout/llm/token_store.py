@@ -25,15 +25,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from heldout.llm.shingles import mix
+from heldout.llm.shingles import blocks, mix
 
-#: Chunks of text whose ids are kept for later texts in a task, and texts encoded at once.
+#: Chunks of text whose ids are kept for later texts in a task, characters encoded at once, and documents read at once.
 KEPT_CHUNKS = 1_000_000
-BLOCK_TEXTS = 256
+BLOCK_CHARS = 1 << 22
+BLOCK_DOCUMENTS = 1024
 #: Hash places for each key and level; more make the hash faster to build and larger.
 PLACES_PER_KEY = 2
 _SHARDS = "shard long, file string, width int, first_key long, documents long, tokens long"
@@ -88,7 +90,9 @@ class ByteTokenizer:
     """Encodes texts with a byte-level BPE file of the tokenizers library, each distinct chunk once.
 
     Such tokenizers never join across a single space between two other
-    characters, so texts are cut there and the ids of chunks are kept.
+    characters, so texts are cut there.  Arrow numbers the distinct chunks of a
+    block of texts; only new ones are encoded, and the ids of all are gathered
+    in numpy.
     """
 
     _CUT = re.compile(r"(?<=\S) (?=\S)")
@@ -112,10 +116,14 @@ class ByteTokenizer:
         for name, i in names.items():
             self.bytes_of[i] = len(name)
 
-    def _cut(self, text: str) -> list[str]:
-        if text != text.strip() or self._TWO_BLANKS.search(text):
-            return self._CUT.split(text)
-        return text.split(" ")  # the same where each space stands alone, and faster
+    def _chunks(self, texts: Sequence[str]) -> pa.ListArray:
+        """Every text cut at its single spaces."""
+        odd = np.array([text != text.strip() or self._TWO_BLANKS.search(text) is not None for text in texts])
+        plain = pc.split_pattern(pa.array([t for t, o in zip(texts, odd, strict=True) if not o], pa.string()), " ")
+        other = pa.array([self._CUT.split(t) for t, o in zip(texts, odd, strict=True) if o], plain.type)
+        place = np.empty(len(texts), np.int64)
+        place[np.argsort(odd, kind="stable")] = np.arange(len(texts))
+        return pa.concat_arrays([plain, other]).take(pa.array(place))
 
     def _learn(self, chunks: Sequence[str]) -> None:
         """Encode new chunks, each with the space before it, as one text, and cut the ids by their bytes."""
@@ -127,18 +135,33 @@ class ByteTokenizer:
         for chunk, a, b in zip(chunks, [0, *at[:-1].tolist()], at.tolist(), strict=True):
             self.known[chunk] = data[4 * a:4 * b]
 
-    def encode(self, texts: Sequence[str]) -> list[bytes]:
-        """Each text's ids as 4-byte integers."""
-        cut = [self._cut(text) for text in texts]
-        new = {chunk for chunks in cut for chunk in chunks[1:] if chunk not in self.known}
+    def encode(self, texts: Sequence[str], end: Sequence[int] = ()) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, each followed by ``end``, and where each text's ids begin, with the end of all."""
+        cut = self._chunks(texts)
+        bounds = cut.offsets.to_numpy()
+        numbered = cut.flatten().dictionary_encode()
+        distinct, chunk = numbered.dictionary.to_pylist(), numbered.indices.to_numpy()
+        first = bounds[:-1]  # a text's first chunk has no space before it
+        later = np.zeros(len(distinct), bool)
+        later[np.delete(chunk, first)] = True
+        new = [c for c, wanted in zip(distinct, later.tolist(), strict=True) if wanted and c not in self.known]
         if len(self.known) + len(new) > KEPT_CHUNKS:
             self.known.clear()
-            new = {chunk for chunks in cut for chunk in chunks[1:]}
+            new = [c for c, wanted in zip(distinct, later.tolist(), strict=True) if wanted]
         if new:
-            self._learn(list(new))
-        heads = self.library.encode_batch_fast([chunks[0] for chunks in cut], add_special_tokens=False)
-        return [array("I", head.ids).tobytes() + b"".join(map(self.known.__getitem__, chunks[1:]))
-                for head, chunks in zip(heads, cut, strict=True)]
+            self._learn(new)
+        heads = self.library.encode_batch_fast([distinct[c] for c in chunk[first]], add_special_tokens=False)
+        # All pieces in one row: distinct chunks, the texts' first chunks, the end.
+        pieces = [*(self.known.get(c, b"") for c in distinct), *(array("I", h.ids).tobytes() for h in heads), array("I", end).tobytes()]
+        sizes = np.array([len(piece) // 4 for piece in pieces])
+        starts, pool = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(pieces), "<u4")
+        chunk = chunk.astype(np.int64)
+        chunk[first] = len(distinct) + np.arange(len(texts))
+        chunk = np.insert(chunk, bounds[1:], len(pieces) - 1)
+        size = sizes[chunk]
+        ends = np.cumsum(size)
+        ids = pool[np.repeat(starts[chunk] - ends + size, size) + np.arange(size.sum())]
+        return ids, np.concatenate(([0], ends))[bounds + np.arange(len(bounds))]
 
 
 def load_tokenizer(path: str) -> ByteTokenizer:
@@ -147,22 +170,29 @@ def load_tokenizer(path: str) -> ByteTokenizer:
         return ByteTokenizer(file.read())
 
 
+def _storage_uri(spark: SparkSession, path: str) -> str:
+    """The folder's full name on the file system that Spark itself takes for ``path``."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(folder).toString()
+
+
 def _open_folder(uri: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a folder named by a URI or a local path."""
-    if uri.startswith("file:"):
-        uri = "/" + uri.removeprefix("file:").lstrip("/")
-    return (fs.LocalFileSystem(), uri) if uri.startswith("/") else fs.FileSystem.from_uri(uri)
+    """The file system of a folder named in full, and the folder's path there."""
+    scheme, _, rest = uri.partition(":")
+    if scheme == "file":
+        return fs.LocalFileSystem(), "/" + rest.lstrip("/")
+    return fs.FileSystem.from_uri(f"{'s3' if scheme in ('s3a', 's3n') else scheme}:{rest}")
 
 
-def _index(keys: np.ndarray, bounds: np.ndarray) -> bytes:
-    """The index file of a shard; of rows with equal keys the first is found by key."""
-    distinct, rows = np.unique(keys, return_index=True)
+def _index(keys: np.ndarray, bounds: np.ndarray, without: int) -> bytes:
+    """The index file of a shard whose first ``without`` documents have no key; of equal keys the first row is found."""
+    distinct, rows = np.unique(keys[without:], return_index=True)
     hashed = PerfectHash.build(distinct)
     row_of, marks = np.zeros(len(distinct), np.int64), np.zeros(len(distinct), np.uint32)
     number = hashed.numbers(distinct)
-    row_of[number], marks[number] = rows, fingerprints(distinct)
+    row_of[number], marks[number] = rows + without, fingerprints(distinct)
     out = io.BytesIO()
-    np.savez(out, keys=keys, bounds=bounds, rows=row_of, fingerprints=marks,
+    np.savez(out, keys=keys, bounds=bounds, rows=row_of, fingerprints=marks, without=without,
              bits=hashed.bits, before=hashed.before, levels=hashed.levels)
     return out.getvalue()
 
@@ -171,33 +201,36 @@ def write_token_store(docs: DataFrame, path: str, tokenizer: ByteTokenizer, end_
                       id_col: str = "doc_id", text_col: str = "text") -> None:
     """Encode every whole text and write the ids, each document closed by ``end_id``, in ascending key order.
 
-    Null texts count as empty.  Documents are dealt to shards by key ranges;
-    ``path`` is a new folder on storage that all executors share.
+    Null texts count as empty; documents without a key come first and cannot be
+    found by key.  Documents are dealt to shards by key ranges; ``path`` is a
+    new folder on storage that all executors share.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
-    end = b"" if end_id is None else np.uint32(end_id).tobytes()
+    uri = _storage_uri(docs.sparkSession, path)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batch = next((b for b in batches if b.num_rows), None)
         if batch is None:
             return
-        storage, folder = _open_folder(path)
+        storage, folder = _open_folder(uri)
         storage.create_dir(folder, recursive=True)
         name, coder = uuid.uuid4().hex, shared.value
         width = 2 if coder.size <= 1 << 16 else 4
-        keys, sizes = [], [np.zeros(1, np.int64)]
+        keys, sizes, without = [], [np.zeros(1, np.int64)], 0
         with storage.open_output_stream(f"{folder}/{name}.ids") as out:
             while batch is not None:
-                keys.append(batch.column(0).to_numpy())
-                for first in range(0, batch.num_rows, BLOCK_TEXTS):
-                    texts = batch.column(1).slice(first, BLOCK_TEXTS).to_pylist()
-                    coded = [ids + end for ids in coder.encode([t or "" for t in texts])]
-                    sizes.append(np.array([len(ids) // 4 for ids in coded]))
-                    out.write(np.frombuffer(b"".join(coded), "<u4").astype(f"<u{width}").tobytes())
+                keys.append(batch.column(0).fill_null(0).to_numpy())
+                without += batch.column(0).null_count
+                lengths = pc.fill_null(pc.utf8_length(batch.column(1)), 0).to_numpy()
+                for first, last in blocks(lengths, BLOCK_CHARS):
+                    texts = batch.column(1).slice(first, last - first).to_pylist()
+                    ids, bounds = coder.encode([t or "" for t in texts], [] if end_id is None else [end_id])
+                    sizes.append(np.diff(bounds))
+                    out.write(ids.astype(f"<u{width}").tobytes())
                 batch = next(batches, None)
         keys, bounds = np.concatenate(keys), np.cumsum(np.concatenate(sizes))
         with storage.open_output_stream(f"{folder}/{name}.index.npz") as out:
-            out.write(_index(keys, bounds))
+            out.write(_index(keys, bounds, without))
         yield pa.RecordBatch.from_pylist([{
             "shard": int(keys[0]), "file": name, "width": width, "first_key": int(keys[0]),
             "documents": len(keys), "tokens": int(bounds[-1])}], pa.schema([
@@ -217,18 +250,20 @@ def read_token_store(spark: SparkSession, path: str, with_ids: bool = True) -> D
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                shard = Shard(path, row["file"], row["width"])
-                for first in range(0, len(shard.keys), BLOCK_TEXTS):
-                    bounds = shard.bounds[first:first + BLOCK_TEXTS + 1]
-                    ids = shard.ids(bounds[0], bounds[-1])
-                    at = (bounds - bounds[0]).tolist()
-                    columns = [pa.array(shard.keys[first:first + BLOCK_TEXTS]), pa.array(row["start"] + bounds[:-1]),
-                               pa.array(np.diff(bounds)),
-                               pa.array([zlib.crc32(ids[a:b]) for a, b in zip(at, at[1:], strict=False)], pa.int64())]
+                shard = Shard(uri, row["file"], row["width"])
+                for first in range(0, len(shard.keys), BLOCK_DOCUMENTS):
+                    places = np.arange(first, min(first + BLOCK_DOCUMENTS, len(shard.keys)))
+                    rows = shard.rows_of(places)
+                    starts, ends = shard.bounds[rows], shard.bounds[rows + 1]
+                    ids = shard.ids(starts[0], ends[-1])  # keys are stored in order, so their ids are one piece
+                    at = np.stack((starts, ends), 1) - starts[0]
+                    columns = [pa.array(shard.keys[places], mask=places < shard.without), pa.array(row["start"] + starts), pa.array(ends - starts),
+                               pa.array([zlib.crc32(ids[a:b]) for a, b in at.tolist()], pa.int64())]
                     if with_ids:
-                        columns.append(pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(ids.astype(np.int32))))
+                        columns.append(pa.ListArray.from_arrays(pa.array([0, *at[:, 1]], pa.int32()), pa.array(ids.astype(np.int32))))
                     yield pa.RecordBatch.from_arrays(columns, names=names)
 
+    uri = _storage_uri(spark, path)
     names = ["doc_id", "start", "n_tokens", "ids_crc32"] + ["token_ids"] * with_ids
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     shards = spark.read.schema(_SHARDS).parquet(f"{path}/shards")
@@ -239,26 +274,40 @@ def read_token_store(spark: SparkSession, path: str, with_ids: bool = True) -> D
 
 
 class Shard:
-    """One shard's files, opened for access by key."""
+    """One shard's files, opened for access by key; ``uri`` names the store in full."""
 
-    def __init__(self, path: str, name: str, width: int):
-        self.storage, folder = _open_folder(path)
+    def __init__(self, uri: str, name: str, width: int):
+        self.storage, folder = _open_folder(uri)
         self.file, self.width = self.storage.open_input_file(f"{folder}/{name}.ids"), width
         with self.storage.open_input_file(f"{folder}/{name}.index.npz") as file:
             index = np.load(io.BytesIO(file.read()))
         self.keys, self.bounds, self.rows, self.marks = (index[k] for k in ("keys", "bounds", "rows", "fingerprints"))
-        self.hashed = PerfectHash(index["bits"], index["before"], index["levels"])
+        self.hashed, self.without = PerfectHash(index["bits"], index["before"], index["levels"]), int(index["without"])
 
     def ids(self, first: int, last: int) -> np.ndarray:
         """The ids from one place of the payload to another."""
         data = self.file.read_at(int(last - first) * self.width, int(first) * self.width)
         return np.frombuffer(data, f"<u{self.width}").astype("<u4")
 
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The first row of each key in constant time, or -1 for keys that are not here."""
+        if not len(self.rows):
+            return np.full(len(keys), -1)
+        number = self.hashed.numbers(keys)
+        row = self.rows[number]
+        return np.where((number >= 0) & (self.marks[number] == fingerprints(keys)) & (self.keys[row] == keys), row, -1)
+
+    def rows_of(self, places: np.ndarray) -> np.ndarray:
+        """The rows of the keys at some places, found through the hash; documents without a key are where they are."""
+        keyed = places[places >= self.without]
+        keys = self.keys[keyed]
+        found = self.find(keys)
+        if (found < 0).any():
+            raise ValueError(f"the index of a shard does not find its own key {keys[found < 0][0]}")
+        repeats = keyed - self.without - np.searchsorted(self.keys[self.without:], keys)  # of a repeated key, the first is found
+        return np.concatenate((places[places < self.without], found + repeats))
+
     def get(self, key: int) -> np.ndarray | None:
         """The ids of one document in constant time, or None if its key is not here."""
-        wanted = np.array([key])
-        number = self.hashed.numbers(wanted)[0]
-        if number < 0 or self.marks[number] != fingerprints(wanted)[0] or self.keys[self.rows[number]] != key:
-            return None
-        row = self.rows[number]
-        return self.ids(self.bounds[row], self.bounds[row + 1])
+        row = self.find(np.array([key]))[0]
+        return None if row < 0 else self.ids(self.bounds[row], self.bounds[row + 1])

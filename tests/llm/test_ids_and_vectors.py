@@ -57,7 +57,7 @@ def test_token_store_round_trip(spark, scratch):
         start += len(ids)
     found = {}
     for row in spark.read.parquet(f"{scratch}/store/shards").collect():
-        shard = Shard(f"{scratch}/store", row.file, row.width)
+        shard = Shard(f"file:{scratch}/store", row.file, row.width)
         found |= {key: ids.tolist() for key in range(-40, 80) if (ids := shard.get(key)) is not None}
     assert sorted(found) == [7 * i - 20 for i in range(len(ODD))] and found[-20] == [2]
 
@@ -68,6 +68,21 @@ def test_token_store_of_no_rows_and_repeated_rows(spark, scratch):
     assert read_token_store(spark, f"{scratch}/none").count() == 0
     write_token_store(docs, f"{scratch}/twice", load_tokenizer(BYTES))
     assert sorted(r.doc_id for r in read_token_store(spark, f"{scratch}/twice", with_ids=False).collect()) == [1, 1, 2]
+    nulls = docs.unionByName(spark.createDataFrame([(None, "a b"), (None, "a b c")], docs.schema))
+    write_token_store(nulls, f"{scratch}/nulls", load_tokenizer(BYTES))
+    back = read_token_store(spark, f"{scratch}/nulls").collect()
+    assert sorted((r.doc_id or 0, r.n_tokens, len(r.token_ids)) for r in back) == [(0, 3, 3), (0, 4, 4), (1, 3, 3), (1, 3, 3), (2, 2, 2)]
+
+
+def test_token_store_notices_a_broken_index(spark, scratch):
+    write_token_store(spark.range(50).selectExpr("id AS doc_id", "'x' AS text").coalesce(1), f"{scratch}/store", load_tokenizer(BYTES))
+    file, width = spark.read.parquet(f"{scratch}/store/shards").select("file", "width").first()
+    shard = Shard(f"file:{scratch}/store", file, width)
+    places = np.arange(len(shard.keys))
+    assert shard.rows_of(places).tolist() == places.tolist()
+    shard.marks = shard.marks[::-1] ^ np.uint32(1)
+    with pytest.raises(ValueError, match="does not find"):
+        shard.rows_of(places)
 
 
 def test_perfect_hash_numbers_each_key_once():
