@@ -19,6 +19,7 @@ from heldout.operators.ordering import rank_continuations
 from heldout.operators.records import bad_line_reasons, parse_records, split_corpus
 from heldout.operators.saved_counts import combine_batches, merge_counts, saved_totals
 from heldout.operators.sizing import materialize
+from heldout.operators.smoothing import KneserNey, kneser_ney
 from heldout.plans.model import CORPUS, count_trigrams, kept_records, split_records
 from heldout.sources.counts_store import load_counts, save_counts
 from heldout.sources.ngram_files import list_files, scan_ngram_sequencefile
@@ -164,3 +165,16 @@ def incremental_model(merged: DataFrame, model_path: str | None = None) -> DataF
     if model_path is not None:
         write_model_text(probs, model_path, single_file=True)
     return rank_continuations(probs, ())
+
+
+def kneser_ney_job(counts: DataFrame, model_path: str, by: Sequence[str] = CORPUS) -> KneserNey:
+    """Write a Kneser-Ney model's four tables to folders of ``model_path`` and return them as read back.
+
+    ``trigrams`` alone answers for observed trigrams; ``pairs``, ``middles`` and
+    ``words`` hold what unseen ones need.
+    """
+    spark, tables = counts.sparkSession, {}
+    for name, table in vars(kneser_ney(counts, by)).items():
+        table.write.mode("errorifexists").parquet(f"{model_path}/{name}")
+        tables[name] = spark.read.schema(table.schema).parquet(f"{model_path}/{name}")
+    return KneserNey(**tables)

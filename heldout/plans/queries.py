@@ -60,7 +60,7 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spread_small_input(spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet"))
 
 
-def _saved(spark, data_dir):
+def saved_half_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Saved half counts read with their explicit schema."""
     return spread_small_input(load_saved_counts(spark, f"{data_dir.rstrip('/')}/saved_counts.parquet"))
 
@@ -238,7 +238,7 @@ def count_trigrams_strict_query(spark: SparkSession, data_dir: str) -> DataFrame
 
 def estimate_probabilities_job_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimation from saved half counts; writes model part files."""
-    saved = _saved(spark, data_dir)
+    saved = saved_half_counts(spark, data_dir)
     return jobs.estimate_probabilities_job(saved, scratch_path(spark, "model-parts"))
 
 
@@ -278,7 +278,7 @@ def sink_model_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
     from heldout.sources.model_text import write_model_text
     from heldout.operators.saved_counts import saved_totals
     from heldout.operators.estimation import estimate
-    model = estimate(saved_totals(_saved(spark, data_dir)), by=())
+    model = estimate(saved_totals(saved_half_counts(spark, data_dir)), by=())
     path = scratch_path(spark, "model-file")
     write_model_text(model, path, single_file=True)
     back = read_back_lines(spark, path)
@@ -301,7 +301,7 @@ def quarantine_bad_model_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_new_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Saved counts with the counts of the n-gram lines merged in, by trigram."""
-    saved = _saved(spark, data_dir)
+    saved = saved_half_counts(spark, data_dir)
     return jobs.merge_new_counts_job(saved, None, _lines(spark, data_dir), _stops(spark, data_dir),
                                      scratch_path(spark, "merged"), scratch_path(spark, "merged-lines"))
 
@@ -318,13 +318,13 @@ def compare_model_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     from heldout.operators.saved_counts import saved_totals
     from heldout.operators.estimation import estimate
     old = lookup.stored_probabilities(scan_model_tsv(table(spark, data_dir, "model_lines")))
-    new = estimate(saved_totals(_saved(spark, data_dir)), by=())
+    new = estimate(saved_totals(saved_half_counts(spark, data_dir)), by=())
     return compare_models(old, new)
 
 
 def audit_saved_counts_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Saved-count trigrams with repeats, zero rows or several batches."""
-    return audit_saved_counts(_saved(spark, data_dir))
+    return audit_saved_counts(saved_half_counts(spark, data_dir))
 
 
 # Next words --------------------------------------------------------------------
