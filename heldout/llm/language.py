@@ -11,29 +11,33 @@ block of whole texts is scored by one matrix product.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from heldout.llm.sampling import sample_of_each
 from heldout.llm.shingles import mix
 
 LENGTHS = (2, 3, 4)
 PLACES = 1 << 13  # hashed n-grams of each length
 BLOCK_TEXTS = 64
 
-#: Labelled rows to learn from, for each language; longer texts are not sampled.
+#: Labelled rows to learn from, for each of the commonest languages; longer texts are not sampled.
 TRAINING_ROWS = 400
+MOST_LANGUAGES = 250
 TRAINING_CHARS = 20_000
 LANDMARKS = 256
 RIDGE = 1e-3
 
 UNDETERMINED = "und"
-_LETTER = re.compile(r"[^\W\d_]")
+
+
+def has_letter(text: str | None) -> bool:
+    return any(map(str.isalpha, text or ""))
 
 
 def ngram_presence(texts: Sequence[str]) -> np.ndarray:
@@ -79,19 +83,18 @@ def fit_language_model(texts: Sequence[str], languages: Sequence[str]) -> Langua
 
 def learn_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     lang_col: str = "lang") -> LanguageModel:
-    """Fit on at most ``TRAINING_ROWS`` texts of each language, picked by a hash of their id."""
+    """Fit on at most ``TRAINING_ROWS`` texts of each of the ``MOST_LANGUAGES`` commonest languages, drawn by a hash of their id."""
     rows = (labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
             .filter(F.col("lang").isNotNull() & F.length("text").between(1, TRAINING_CHARS)))
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id"))
-    chosen = rows.select("id", "lang").withColumn("turn", turn).filter(F.col("turn") <= TRAINING_ROWS).select("id")
+    chosen = sample_of_each(rows, "lang", "id", TRAINING_ROWS, MOST_LANGUAGES).select("id")
     sample = rows.join(F.broadcast(chosen), "id", "left_semi").orderBy("id").collect()
-    sample = [r for r in sample if _LETTER.search(r.text)]
+    sample = [r for r in sample if has_letter(r.text)]
     return fit_language_model([r.text for r in sample], [r.lang for r in sample])
 
 
 def _predict(model: LanguageModel, texts: Sequence[str | None]) -> tuple[list[str], np.ndarray]:
     names, best = [UNDETERMINED] * len(texts), np.zeros(len(texts))
-    readable = [i for i, t in enumerate(texts) if t and _LETTER.search(t)] if model.languages else []
+    readable = [i for i, t in enumerate(texts) if has_letter(t)] if model.languages else []
     for first in range(0, len(readable), BLOCK_TEXTS):
         block = readable[first:first + BLOCK_TEXTS]
         scores = model.scores([texts[i] for i in block])
@@ -106,7 +109,8 @@ def predict_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_
     """``(doc_id, lang_pred, score)`` for every row of ``docs``.
 
     A text that is null or has no letter gets ``und`` and a score of 0, and so
-    does every text if the model has learned no language.
+    does every text if the model has learned no language.  Repeated rows each
+    get a row.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -133,7 +137,7 @@ def drop_undetermined(docs: DataFrame, model: LanguageModel, text_col: str = "te
             if shared.value.languages:
                 stays = [name != UNDETERMINED for name in _predict(shared.value, texts)[0]]
             else:
-                stays = [bool(text and _LETTER.search(text)) for text in texts]
+                stays = [has_letter(text) for text in texts]
             yield batch.filter(pa.array(stays, pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)

@@ -9,6 +9,7 @@ by the order of its sentences, one given by reference by a single sentence.
 from __future__ import annotations
 
 import re
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -83,6 +84,13 @@ RULES = [
     *((f"CC-{kind}-{version}", [f"cc-{kind}-{version}".lower()]) for kind in CREATIVE_COMMONS for version in ("3.0", "4.0")),
 ]
 
+for _license in {name for name, _ in RULES}:
+    SENTENCES[f"spdx-{_license}".lower()] = [f"SPDX-License-Identifier: {_license}"]
+RULES += [(name, [f"spdx-{name}".lower()]) for name in dict.fromkeys(name for name, _ in RULES)]
+
+#: Where sentences end.  Some known ones hold such a place themselves; they are rows of several pieces.
+SENTENCE_END = r"(?<=[.:;!?])\s+"
+
 #: Every known sentence holds one of these, so texts without them need not be cut up.
 SIGNS = ("licen", "released under", "permi", "copyright", "warrant", "unencumbered")
 
@@ -91,9 +99,25 @@ def normalised(sentence: str) -> str:
     return re.sub(r"[^a-z0-9]+", " ", sentence.lower()).strip()
 
 
+def _pieces() -> tuple[dict[str, str], dict[str, list[str]]]:
+    """An identifier for each normalised piece of a known sentence, and each sentence's wordings as rows of them."""
+    known: dict[str, str] = {}
+    rows = {}
+    for name, wordings in SENTENCES.items():
+        rows[name] = []
+        for wording in wordings:
+            pieces = [normalised(piece) for piece in re.split(SENTENCE_END, wording)]
+            ids = [known.setdefault(piece, name if len(pieces) == 1 else f"{name}.{i}") for i, piece in enumerate(pieces, 1)]
+            rows[name].append("".join(f"<{i}>" for i in ids))
+    return known, rows
+
+
+KNOWN, ROWS = _pieces()
+
+
 def _identifiers(sentences: Column) -> Column:
     """The identifiers of an array of sentences, null where one is not known."""
-    known = F.create_map(*[F.lit(x) for name, wordings in SENTENCES.items() for w in wordings for x in (normalised(w), name)])
+    known = F.create_map(*[F.lit(x) for item in KNOWN.items() for x in item])
     return F.transform(sentences, lambda s: F.try_element_at(
         known, F.trim(F.regexp_replace(F.lower(s), "[^a-z0-9]+", " "))))
 
@@ -102,19 +126,20 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """``(doc_id, sentence_ids, licenses)`` for every row of ``docs``.
 
     Both arrays are in text order and empty where a text, null texts included,
-    states no licence; a licence stated twice is listed once.  A sentence may
-    run over several lines or stand on a line of its own.
+    states no licence; a licence stated twice is listed once, repeated rows each
+    get a row.  A sentence may run over several lines or stand on a line of its
+    own.
     """
     text = F.col(text_col)
     # Sentence ends first; what is then not known is tried line by line.
-    sentences = F.split(text, r"(?<=[.:;!?])\s+|\n[\s/*#;-]*\n")
+    sentences = F.split(text, SENTENCE_END + r"|\n[\s/*#;-]*\n")
     pairs = F.arrays_zip(sentences.alias("whole"), _identifiers(sentences).alias("id"))
     ids = F.flatten(F.transform(pairs, lambda p: F.when(p["id"].isNotNull(), F.array(p["id"]))
                                 .otherwise(_identifiers(F.split(p["whole"], "\n")))))
     stated = F.when(F.lower(text).rlike("|".join(SIGNS)), F.array_compact(ids)).otherwise(F.array().cast("array<string>"))
     row = F.concat_ws("", F.transform("sentence_ids", lambda i: F.concat(F.lit("<"), i, F.lit(">"))))
-    states = ["".join(f"<{i}>" for i in ids) for _, ids in RULES]
-    names = F.create_map(*[F.lit(x) for state, (name, _) in zip(states, RULES, strict=True) for x in (state, name)])
-    matches = F.regexp_extract_all(row, F.lit("|".join(map(re.escape, states))), F.lit(0))
+    states = {"".join(row): name for name, ids in reversed(RULES) for row in product(*(ROWS[i] for i in ids))}
+    names = F.create_map(*[F.lit(x) for item in states.items() for x in item])
+    matches = F.regexp_extract_all(row, F.lit("|".join(map(re.escape, sorted(states, key=len, reverse=True)))), F.lit(0))
     return (docs.select(F.col(id_col).alias("doc_id"), F.coalesce(stated, F.array().cast("array<string>")).alias("sentence_ids"))
             .withColumn("licenses", F.array_distinct(F.transform(matches, lambda m: F.try_element_at(names, m)))))

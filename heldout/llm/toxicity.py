@@ -18,12 +18,14 @@ import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from heldout.llm.sampling import sample_of_each
 from heldout.llm.shingles import word_hashes
 
 #: Signs the character model tells apart; the first stands for all others, digits count as 0.
@@ -40,7 +42,10 @@ _DISGUISED = re.compile(
     rf"|{_LETTER}*(?:{_LETTER}[0-9@$!|+€*]+|[0-9@$|€]+)(?={_LETTER})[^\W_]?[\w@$!|+€*]*"  # signs among letters
     rf"|\w*({_LETTER})\1\1\w*")                                    # a letter three times or more
 
-LONGEST_SPAN = 40
+#: Spans up to this length are words that may come again; their readings are kept.
+WORD_SPAN = 40
+#: Signs after which the letters that all readings share are put down.
+SETTLE_EVERY = 32
 
 GRAM = 5  # bytes of a letter run, with the spaces around words
 PLACES_LOG2 = 20
@@ -106,11 +111,18 @@ class Restorer:
         self.cost = -np.log((trigrams + 5 * pairs) / (trigrams.sum(axis=2, keepdims=True) + 5))
 
     @lru_cache(maxsize=100_000)
+    def word(self, span: str) -> str:
+        return self.letters(span)
+
     def letters(self, span: str) -> str:
-        """The cheapest path through the span's lattice; a state is the last two letters."""
-        paths = {(1, 1): (0.0, "")}
+        """The cheapest path through the span's lattice; a state is the last two letters.
+
+        Letters on which all paths agree are put down as they come, so the work
+        grows with the span's length and no faster.
+        """
+        paths, done = {(1, 1): (0.0, "")}, []
         previous = ""
-        for sign in span.lower():
+        for place, sign in enumerate(span.lower(), 1):
             code = int(_codes(sign)[0])
             reached: dict[tuple[int, int], tuple[float, str]] = {}
             moves = [(sign, code, 0.0)] + [(c, ALPHABET.index(c), DISGUISE_COST) for c in LOOK_ALIKES.get(sign, "")]
@@ -122,17 +134,25 @@ class Restorer:
                     if state not in reached or total < reached[state][0]:
                         reached[state] = total, now
             paths, previous = reached, sign
-        return min((cost + self.cost[a, b, 1], text) for (a, b), (cost, text) in paths.items())[1]
+            if place % SETTLE_EVERY == 0:
+                agreed = commonprefix([text for _, text in paths.values()])
+                done.append(agreed)
+                paths = {state: (cost, text[len(agreed):]) for state, (cost, text) in paths.items()}
+        return "".join(done) + min((cost + self.cost[a, b, 1], text) for (a, b), (cost, text) in paths.items())[1]
 
     def restore(self, text: str) -> str:
-        """The text with its disguised spans read; all else stays.  Spans beyond ``LONGEST_SPAN`` are not words."""
+        """The text with its disguised spans read; all else stays."""
         out, done = [], 0
         for place in _suspects(text):
             if place >= done:
                 begin = max(done, text.rfind(" ", done, place) + 1)
-                span = _DISGUISED.search(text, begin, place + 2 * LONGEST_SPAN)
-                if span and len(span[0]) <= LONGEST_SPAN:
-                    out += text[done:span.start()], self.letters(span[0])
+                reach = place + 2 * WORD_SPAN
+                span = _DISGUISED.search(text, begin, reach)
+                while span and span.end() > reach - 4 and reach < len(text):  # it may go on behind the part that was searched
+                    reach += 2 * (reach - begin)
+                    span = _DISGUISED.search(text, begin, reach)
+                if span:
+                    out += text[done:span.start()], (self.word if len(span[0]) <= WORD_SPAN else self.letters)(span[0])
                     done = span.end()
         return "".join((*out, text[done:]))
 
@@ -199,16 +219,15 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     The rows are picked by a hash of their id.  Without labelled rows every
     text scores 0.5.
     """
-    turn = F.row_number().over(Window.partitionBy("mark").orderBy(F.xxhash64("id"), "id"))
-    chosen = (labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("mark")).filter("mark in (0, 1)")
-              .withColumn("turn", turn).filter(F.col("turn") <= TRAINING_ROWS).select("id", "mark"))
+    marks = labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("mark")).filter("mark in (0, 1)")
+    chosen = sample_of_each(marks, "mark", "id", TRAINING_ROWS, groups=2)
     rows = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
             .filter(F.length("text") <= TRAINING_CHARS).join(F.broadcast(chosen), "id").orderBy("id").collect())
     return fit_toxicity_model(Restorer(count_trigrams(docs, text_col)), [r.text for r in rows], [r.mark for r in rows])
 
 
 def toxicity_scores(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(doc_id, score)`` for every row; null texts score like empty ones."""
+    """``(doc_id, score)`` for every row, repeated ones too; null texts score like empty ones."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
