@@ -7,21 +7,28 @@ the released block with the earliest deadline in every slot keeps each source
 within less than one block of its share in every prefix.  Shares are whole
 parts of a total, so the schedule repeats with that period: one period is
 worked out once and all blocks take their slots from it.
+
+The schedule has a lane for each of the ``LANES`` largest sources and one more
+that all others share, in which their documents are shuffled together.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Mapping
+from collections.abc import Hashable, Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Longest period, and so the most sources and rows of the broadcast schedule.
+from heldout.operators.sizing import materialize
+
+#: Longest period, and so the most rows of the broadcast schedule.
 MAX_PERIOD = 20_000
+#: Sources with a lane of their own.
+LANES = 10_000
 
 
-def fair_slots(parts: Mapping[str | None, int]) -> list[tuple[str | None, int, int]]:
+def fair_slots(parts: Mapping[Hashable, int]) -> list[tuple[Hashable, int, int]]:
     """``(source, block, slot)`` for one period: in each slot the released block with the earliest deadline."""
     period = sum(parts.values())
     if period > MAX_PERIOD or any(p < 1 for p in parts.values()):
@@ -40,17 +47,30 @@ def fair_slots(parts: Mapping[str | None, int]) -> list[tuple[str | None, int, i
     return slots
 
 
-def tempered_parts(docs: DataFrame, source_col: str, size: Column, power: float = 0.7,
-                   total: int = 1000) -> dict[str | None, int]:
-    """Parts proportional to each source's size to a power under 1, which lifts small sources.
+def lanes_of(rows: DataFrame, parts: Mapping[str | None, int] | None, power: float = 0.7,
+             total: int = 1000) -> list[tuple[str | None, int, int]]:
+    """``(source, lane, parts)`` of the largest sources, and the lane of all others with the source None and the last number.
 
-    Reads one row per source to the driver and fails beyond ``MAX_PERIOD`` sources.
+    ``rows`` has ``source`` and ``size``.  Without ``parts``, a lane's parts are
+    proportional to its sources' sizes to a power under 1, which lifts small
+    sources.  A source that ``parts`` leaves out gets one.  Reads ``LANES`` rows
+    to the driver.
     """
-    rows = (docs.groupBy(F.col(source_col).alias("source")).agg(F.sum(size).alias("size"))
-            .limit(MAX_PERIOD + 1).collect())
-    raised = {r.source: max(r["size"] or 0, 1) ** power for r in rows}
-    return {s: max(1, round(total * v / sum(raised.values())))
-            for s, v in sorted(raised.items(), key=lambda item: (item[0] is not None, item[0]))}
+    raised = F.pow(F.greatest(F.coalesce(F.sum("size"), F.lit(0)), F.lit(1)).cast("double"), F.lit(power))
+    sources = materialize(rows.groupBy("source").agg(raised.alias("raised")), "sources")
+    whole = sources.agg(F.count("*").alias("n"), F.sum("raised").alias("raised")).first()
+    named = F.col("source").isin([s for s in parts or () if s is not None]) | F.lit(None in (parts or ())) & F.col("source").isNull()
+    largest = sources.orderBy(F.desc(F.coalesce(named, F.lit(False))), F.desc("raised"), "source").limit(LANES).collect()
+    largest.sort(key=lambda r: (r.source is not None, r.source))
+    shares = [(r.source, r.raised) for r in largest]
+    left = whole.n - len(largest)
+    if parts is not None:
+        wanted = [parts.get(source, 1) for source, _ in shares]
+        wanted += [max(1, min(left, MAX_PERIOD - sum(wanted)))] * (left > 0)
+    else:
+        sizes = [share for _, share in shares] + [(whole.raised or 0) - sum(share for _, share in shares)] * (left > 0)
+        wanted = [max(1, round(total * size / whole.raised)) for size in sizes]
+    return [(source, lane, n) for lane, (source, n) in enumerate(zip([*(s for s, _ in shares), None], wanted, strict=False))]
 
 
 def mixing_order(docs: DataFrame, parts: Mapping[str | None, int] | None = None, block_size: int = 1 << 16,
@@ -61,37 +81,36 @@ def mixing_order(docs: DataFrame, parts: Mapping[str | None, int] | None = None,
     within its source), ``place`` (size of its source's documents before it),
     ``release``, ``deadline`` and ``slot``.  ``size`` defaults to the text's
     characters, null texts having none; a block is ``block_size`` of them and a
-    document belongs to the block it begins in.  ``parts`` defaults to
-    ``tempered_parts``; a source without parts gets one, and null is a source.
-    No document is dropped or repeated: when a source is used up, the others
-    keep their order.  Within a source the order is a fixed shuffle by id.
+    document belongs to the block it begins in.  ``parts`` defaults to sizes
+    raised to a power under 1; a source without parts gets one, and null is a
+    source.  Sources that share a lane count as one, in blocks and places too.
+    No document is dropped or repeated, repeated rows each keep a place, and
+    when a source is used up, the others keep their order.  Within a lane the
+    order is a fixed shuffle by id.
     """
     size = F.length(F.coalesce(F.col("text"), F.lit(""))) if size is None else size
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), size.cast("long").alias("size"))
-    known = tempered_parts(rows, "source", F.col("size"))
-    parts = known if parts is None else {s: parts.get(s, 1) for s in known}
-    period = sum(parts.values())
-    schedule = docs.sparkSession.createDataFrame(
-        [(s, parts[s], block, slot) for s, block, slot in fair_slots(parts)] if parts else [],
-        "of string, parts long, turn long, first_slot long")
+    spark, lanes = docs.sparkSession, lanes_of(rows, parts)
+    period = sum(n for *_, n in lanes)
+    own = lanes[:LANES]
+    rows = (rows.join(F.broadcast(spark.createDataFrame([x[:2] for x in own], "of string, own_lane int")), F.col("source").eqNullSafe(F.col("of")), "left")
+            .select("doc_id", "source", "size", F.coalesce("own_lane", F.lit(len(own))).alias("lane")))
+    schedule = spark.createDataFrame(fair_slots({lane: n for _, lane, n in lanes}) if lanes else [], "of_lane int, turn long, first_slot long")
 
     # Running sizes in two steps, so that a large source is spread over many windows.
-    buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = rows.withColumn("shuffled", F.xxhash64("doc_id")).withColumn("bucket", F.pmod("shuffled", F.lit(buckets)))
-    before = F.coalesce(F.sum("total").over(Window.partitionBy("in_source").orderBy("in_bucket")
+    before = F.coalesce(F.sum("total").over(Window.partitionBy("lane").orderBy("bucket")
                                             .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    starts = (rows.groupBy(F.col("source").alias("in_source"), F.col("bucket").alias("in_bucket"))
-              .agg(F.sum("size").alias("total")).select("in_source", "in_bucket", before.alias("start")))
-    inside = F.sum("size").over(Window.partitionBy("source", "bucket").orderBy("shuffled", "doc_id")
+    starts = rows.groupBy("lane", "bucket").agg(F.sum("size").alias("total")).select("lane", "bucket", before.alias("start"))
+    inside = F.sum("size").over(Window.partitionBy("lane", "bucket").orderBy("shuffled", "doc_id")
                                 .rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
-    placed = (rows.withColumn("inside", inside)
-              .join(starts, F.col("source").eqNullSafe(F.col("in_source")) & (F.col("bucket") == F.col("in_bucket")))
+    placed = (rows.withColumn("inside", inside).join(starts, ["lane", "bucket"])
               .withColumn("place", F.col("start") + F.col("inside"))
               .withColumn("block", F.floor(F.col("place") / block_size)))
-    sources = F.broadcast(schedule.select(F.col("of").alias("s"), F.col("parts")).distinct())
-    turns = F.broadcast(schedule.drop("parts"))
-    return (placed.join(sources, F.col("source").eqNullSafe(F.col("s")))
-            .join(turns, F.col("source").eqNullSafe(F.col("of")) & (F.col("turn") == F.col("block") % F.col("parts")))
+    shares = F.broadcast(spark.createDataFrame([x[1:] for x in lanes], "lane int, parts long"))
+    return (placed.join(shares, "lane")
+            .join(F.broadcast(schedule), (F.col("lane") == F.col("of_lane")) & (F.col("turn") == F.col("block") % F.col("parts")))
             .select("doc_id", "source", "size", "block", "place",
                     F.floor(F.col("block") * period / F.col("parts")).alias("release"),
                     F.ceil((F.col("block") + 1) * period / F.col("parts")).alias("deadline"),

@@ -108,3 +108,15 @@ def test_nearest_vectors_equal_brute_force(spark):
             want += [(i, rank, ids[n], scores[n]) for rank, n in enumerate(best, 1)]
     assert got == sorted(want)
     assert nearest_vectors(frame.limit(0), F.lit(True)).count() == 0
+
+
+def test_large_components_are_scored_exactly(spark):
+    rng = np.random.default_rng(9)
+    for size, rows in ((2.0e6, 400), (1e17, 300)):
+        vectors = [(i, [float(size * x) for x in rng.normal(size=3)]) for i in range(rows)] + [(None, [1.0, 1.0, 1.0]), (5000, [size, 1.0, 0.0])]
+        got = nearest_vectors(spark.createDataFrame(vectors, "vec_id long, embedding array<double>"), F.col("vec_id") % 50 == 0).collect()
+        whole = {i: [int(np.floor(256 * x)) for x in v] for i, v in vectors if i is not None}
+        for query in (i for i in whole if i % 50 == 0):
+            scores = sorted((-max(-(1 << 63) + 1, min((1 << 63) - 1, sum(a * b for a, b in zip(whole[query], v, strict=True)))), i)
+                            for i, v in whole.items() if i != query)[:5]
+            assert [(-r.score, r.vec_id) for r in sorted(got, key=lambda r: r["rank"]) if r.query_id == query] == scores

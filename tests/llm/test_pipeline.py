@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from heldout.llm.queries import table
-from heldout.llm.source_mix import tempered_parts
+from heldout.llm.source_mix import lanes_of
 
 
 def test_stages_keep_columns_and_their_decisions(spark, small_dir):
@@ -25,7 +25,7 @@ def test_token_ids_can_be_put_in_mixed_order(spark):
     rng = random.Random(6)
     rows = [(i, " ".join(rng.choices(["one", "two", "six"], k=10_000)), "big" if i % 4 else "small") for i in range(400)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
-    parts = tempered_parts(docs, "source", F.length("text"))
+    parts = {source: n for source, _, n in lanes_of(docs.select("source", F.length("text").alias("size")), None)}
     coded = dict(corpus_pipeline.STAGES)["token ids"](spark, docs.repartition(7), "")
     order = [r.doc_id for r in coded.select("slot", "place", "doc_id").orderBy("slot", "place", "doc_id").collect()]
     assert sorted(order) == list(range(400))
