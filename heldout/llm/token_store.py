@@ -35,6 +35,7 @@ from heldout.llm.shingles import blocks, mix
 #: Chunks of text whose ids are kept for later texts in a task, characters encoded at once, and documents read at once.
 KEPT_CHUNKS = 1_000_000
 BLOCK_CHARS = 1 << 22
+CHUNKS_IN_TEXT = 4096  # the library takes longer for each chunk of shorter and of much longer texts
 BLOCK_DOCUMENTS = 1024
 #: Hash places for each key and level; more make the hash faster to build and larger.
 PLACES_PER_KEY = 2
@@ -126,9 +127,9 @@ class ByteTokenizer:
         return pa.concat_arrays([plain, other]).take(pa.array(place))
 
     def _learn(self, chunks: Sequence[str]) -> None:
-        """Encode new chunks, each with the space before it, as one text, and cut the ids by their bytes."""
-        coded = self.library.encode_batch_fast([" " + " ".join(chunks)], add_special_tokens=False)[0]
-        ids = np.array(coded.ids, np.uint32)
+        """Encode new chunks, each with the space before it, in a few texts, and cut the ids by their bytes."""
+        texts = [" " + " ".join(chunks[i:i + CHUNKS_IN_TEXT]) for i in range(0, len(chunks), CHUNKS_IN_TEXT)]
+        ids = np.concatenate([np.array(coded.ids, np.uint32) for coded in self.library.encode_batch_fast(texts, add_special_tokens=False)])
         ends = np.cumsum([len(c.encode()) + 1 for c in chunks])
         at = np.searchsorted(np.cumsum(self.bytes_of[ids]), ends) + 1
         data = ids.tobytes()
