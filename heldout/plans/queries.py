@@ -9,6 +9,9 @@ directory (``spark.checkpoint.dir``), which a cluster points at shared storage.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -438,32 +441,23 @@ def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def corpus_figures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Headline figures of the document model, one row per figure."""
+    """Headline figures of the document model, one row per figure; every table is read once."""
     docs = table(spark, data_dir, "documents")
-    records = text_to_ngrams(docs)
-    kept = filter_stopwords(records, DOCUMENT_STOP_WORDS, ())
     counts = materialize(count_trigrams(document_occurrences(docs), ()), "document-counts")
-    classes = class_statistics(held_out_pairs(counts, ()), ())
-    sizes = corpus_size(counts, ())
-    model = assign_probabilities(counts, deleted_estimate(classes, sizes, ()), ())
+    classes = materialize(class_statistics(held_out_pairs(counts, ()), ()), "classes")
+    model = assign_probabilities(counts, deleted_estimate(classes, corpus_size(counts, ()), ()), ())
     audit = diagnostics.zero_probability_audit(model, classes, ())
-    figures = [
-        docs.agg(F.count(F.lit(1)).alias("v")).select(F.lit("documents").alias("figure"), "v"),
-        records.agg(F.sum("occurrences").alias("v")).select(F.lit("occurrences").alias("figure"), "v"),
-        records.agg(F.count(F.lit(1)).alias("v")).select(F.lit("records").alias("figure"), "v"),
-        kept.agg(F.count(F.lit(1)).alias("v")).select(F.lit("kept_records").alias("figure"), "v"),
-        sizes.select(F.lit("n").alias("figure"), F.col("n").alias("v")),
-        model.agg(F.count(F.lit(1)).alias("v")).select(F.lit("model_rows").alias("figure"), "v"),
-        classes.agg(F.count(F.lit(1)).alias("v")).select(F.lit("classes").alias("figure"), "v"),
-        counts.agg(F.max("r").alias("v")).select(F.lit("max_r").alias("figure"), "v"),
-        audit.agg(F.count_if(F.col("reason") == diagnostics.UNSEEN_CLASS).alias("v"))
-        .select(F.lit("unseen_class").alias("figure"), "v"),
-        audit.agg(F.count_if(F.col("reason") == diagnostics.ZERO_HELD_OUT).alias("v"))
-        .select(F.lit("zero_held_out").alias("figure"), "v"),
-        model.agg(F.sum("p").alias("v")).select(F.lit("p_sum").alias("figure"), "v"),
+    stopped = reduce(or_, [F.col(w).isin(DOCUMENT_STOP_WORDS) for w in ("w1", "w2", "w3")])
+    rows = F.count(F.lit(1))
+    parts = [
+        (docs, {"documents": rows}),
+        (text_to_ngrams(docs), {"occurrences": F.sum("occurrences"), "records": rows, "kept_records": F.count_if(~stopped)}),
+        (model, {"n": F.sum("r"), "model_rows": rows, "max_r": F.max("r"), "p_sum": F.sum("p")}),
+        (classes, {"classes": rows}),
+        (audit, {"unseen_class": F.count_if(F.col("reason") == diagnostics.UNSEEN_CLASS),
+                 "zero_held_out": F.count_if(F.col("reason") == diagnostics.ZERO_HELD_OUT)}),
     ]
-    out = None
-    for f in figures:
-        f = f.select("figure", F.col("v").cast("double").alias("value"))
-        out = f if out is None else out.unionByName(f)
-    return out
+    figures = [frame.agg(*[value.cast("double").alias(name) for name, value in values.items()])
+               .select(F.expr(f"stack({len(values)}, {', '.join(f'{name!r}, {name}' for name in values)}) AS (figure, value)"))
+               for frame, values in parts]
+    return reduce(DataFrame.unionByName, figures)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from heldout.functions.columns import decimal_probability, java_double_text
 from heldout.operators.ordering import model_order
+from heldout.operators.sizing import materialize, small_enough_to_broadcast
 
 NO_TAB = "no_tab"
 TOO_FEW_WORDS = "too_few_words"
@@ -119,6 +120,10 @@ def _folder_value(value) -> str:
     return quote(str(value), safe=" ")
 
 
+#: Splits of text files whose table may be broadcast: some hundred bytes each, for up to about 100 TB of text.
+MOST_SPLITS = 1_000_000
+
+
 def read_back_lines(spark: SparkSession, path: str, by: Sequence[str] = (),
                     per_file: bool = False) -> DataFrame:
     """Lines of text files with their 1-based position in file-name order.
@@ -143,7 +148,9 @@ def read_back_lines(spark: SparkSession, path: str, by: Sequence[str] = (),
     chunks = chunks.withColumn(
         "_before", F.coalesce(F.sum("_lines").over(w.rowsBetween(Window.unboundedPreceding, -1)),
                               F.lit(0)))
-    joined = raw.join(chunks.select(*chunk_keys, "_first_mid", "_before"), chunk_keys, "inner")
+    # Only the table of splits moves: it is written first, so that its size is known, and then broadcast.
+    chunks = materialize(chunks.select(*chunk_keys, "_first_mid", "_before"), "splits")
+    joined = raw.join(small_enough_to_broadcast(chunks, MOST_SPLITS), chunk_keys, "inner")
     line_no = F.col("_before") + F.col("_mid") - F.col("_first_mid") + 1
     keep = ["_path"] if per_file else []
     return joined.select(*by, *keep, line_no.cast("bigint").alias("line_no"), "value")
