@@ -5,9 +5,11 @@ collections; the keys of its many tables are all pairs of collections, so the
 number of minhashes computed grows with the square root of the number of
 tables.  Documents with equal shingle sets are put together first, and every
 link is confirmed on the full shingle sets.  Documents are first compared with
-the smallest one of each table bucket, which joins most groups; then all pairs
-of a bucket that still lie in different groups are compared, but for those that
-a bound on their common shingles rules out.
+the smallest one of each table bucket, which joins most groups.  Where a bucket
+still holds several groups, its documents are open, and all pairs of open
+documents are decided by their rarest shingles: sets that overlap enough have a
+common one among those.  So pages of one template that are just not alike
+enough do not meet, as what is common to them is not rare.
 
 With the standard 12 collections of 3 minhashes there are 66 tables of 6, and
 two documents at a similarity of exactly 0.8 share a bucket with a probability
@@ -38,6 +40,8 @@ _TABLES = list(combinations(range(COLLECTIONS), 2))
 #: Words of 64 bits in a set's sketch.
 SKETCH = 16
 _SKETCH = [f"sketch{i}" for i in range(SKETCH)]
+#: Places in which shingles are counted to tell rare from common ones.
+COUNTED_LOG2 = 18
 _SIGNATURE_SCHEMA = ", ".join(["id long", "n_shingles long", "set1 long", "set2 long", *(f"{b} long" for b in _BANDS)])
 
 
@@ -73,12 +77,12 @@ def _signatures(docs: DataFrame, width: int) -> DataFrame:
 
 
 def _members(sets: DataFrame) -> DataFrame:
-    """``(key, tab, id, b)``: the documents of every bucket that has several, and the smallest of them."""
-    keys = sets.select("id", F.posexplode(F.array(*[
-        F.xxhash64(F.lit(i * COLLECTIONS + j), _BANDS[i], _BANDS[j]) for i, j in _TABLES])).alias("tab", "key"))
+    """``(key, id, b)``: the documents of every bucket that has several, and the smallest of them."""
+    keys = sets.select("id", F.explode(F.array(*[
+        F.xxhash64(F.lit(i * COLLECTIONS + j), _BANDS[i], _BANDS[j]) for i, j in _TABLES])).alias("key"))
     shared = materialize(keys.groupBy("key").agg(F.min("id").alias("b"), F.count("*").alias("n"))
                          .filter("n > 1").select("key", "b"), "buckets")
-    return materialize(keys.join(shared, "key").select("key", "tab", "id", "b"), "members")
+    return materialize(keys.join(shared, "key").select("key", "id", "b"), "members")
 
 
 def _candidates(members: DataFrame) -> DataFrame:
@@ -97,50 +101,83 @@ def sketches_of(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.stack([np.bitwise_xor.reduceat(np.where(word == w, bit, np.uint64(0)), starts) for w in range(SKETCH)])
 
 
-def _sketches(docs: DataFrame, width: int) -> DataFrame:
-    """``(id, sketch0, ...)`` of every document with words."""
+def _counted_places(hashes: np.ndarray) -> np.ndarray:
+    return (mix(hashes) >> np.uint64(64 - COUNTED_LOG2)).astype(np.int64)
 
-    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _frequencies(docs: DataFrame, width: int) -> np.ndarray:
+    """How many shingles of all documents fall in each counted place."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << COUNTED_LOG2, np.int64)
+        for batch in batches:
+            for _, hashes, _ in shingle_sets(batch.column(0).to_pylist(), width):
+                total += np.bincount(_counted_places(hashes), minlength=len(total))
+        place = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(total[place])], names=["place", "n"])
+
+    counts = docs.select("text").mapInArrow(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toPandas()
+    out = np.zeros(1 << COUNTED_LOG2, np.int64)
+    out[counts["place"]] = counts["n"]
+    return out
+
+
+def rarest_first(hashes: np.ndarray, bounds: np.ndarray, frequencies: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rarest shingles of each set, and where each set's begin: so many that any set which overlaps enough has one of them."""
+    sizes = np.diff(bounds)
+    rows = np.repeat(np.arange(len(sizes)), sizes)
+    order = np.lexsort((hashes, frequencies[_counted_places(hashes)], rows))
+    looked_at = np.where(sizes > 0, sizes + (-percent * sizes) // 100 + 1, 0)
+    first = np.arange(len(rows)) - bounds[rows] < looked_at[rows]
+    return hashes[order][first], np.concatenate(([0], np.cumsum(looked_at)))
+
+
+def _open_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """``(id, n, shingles, sketch0, ...)``: the size, the rarest shingles and the sketch of every document."""
+    shared = docs.sparkSession.sparkContext.broadcast(_frequencies(docs, width))
+
+    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, hashes, bounds in shingle_sets(batch.column(1).to_pylist(), width):
                 filled = np.flatnonzero(np.diff(bounds))
                 if len(filled):
-                    words = sketches_of(hashes, bounds[:-1][filled]).view(np.int64)
-                    yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(first + filled)), *map(pa.array, words)],
-                                                     names=["id", *_SKETCH])
+                    bounds = np.append(bounds[filled], len(hashes))
+                    rarest, starts = rarest_first(hashes, bounds, shared.value, percent)
+                    words = sketches_of(hashes, bounds[:-1]).view(np.int64)
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column(0).take(pa.array(first + filled)), pa.array(np.diff(bounds)),
+                         pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(rarest.view(np.int64))), *map(pa.array, words)],
+                        names=["id", "n", "shingles", *_SKETCH])
 
-    return docs.mapInArrow(sketch, ", ".join(f"{c} long" for c in ["id", *_SKETCH]))
+    return docs.mapInArrow(rare, ", ".join(["id long, n long, shingles array<long>", *(f"{c} long" for c in _SKETCH)]))
 
 
-def _undecided(members: DataFrame, classes: DataFrame, groups: DataFrame, docs: DataFrame,
-               width: int, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` that share a bucket, lie in different groups and may overlap by ``percent``."""
+def _undecided(members: DataFrame, groups: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs ``(a, b)`` of open documents that lie in different groups and may overlap by ``percent``."""
     grouped = (members.join(groups.toDF("id", "component"), "id", "left")
-               .select("key", "tab", "id", F.coalesce("component", "id").alias("component")))
-    mixed = (grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .filter("low < high").select("key", "low"))
-    grouped = materialize(grouped.join(mixed, "key"), "mixed-buckets")
-    ids = written(grouped.select("id").distinct(), "undecided")
-    sketches = _sketches(rows_that_may_match(docs, "id", ids), width)
-    traits = materialize(classes.select("id", "n_shingles", *_BANDS).join(ids, "id", "left_semi").join(sketches, "id"), "sketches")
-    rows = materialize(grouped.join(traits, "id"), "sketched-buckets")
-    # Of two groups the one with the larger number looks for the other, so the lowest of a bucket need not look.
-    x, y = rows.filter("component > low").alias("x"), rows.alias("y")
-
-    def both(name: str) -> tuple[Column, Column]:
-        return F.col(f"x.{name}"), F.col(f"y.{name}")
-
-    # A pair may share many buckets; it counts in the first, that of its first two equal bands.
-    equal = reduce(add, [F.when(both(band)[0] == both(band)[1], 1 << i).otherwise(0) for i, band in enumerate(_BANDS)])
-    up_to = F.get(F.array(*[F.lit((2 << j) - 1) for _, j in _TABLES]), F.col("x.tab"))
-    own = F.get(F.array(*[F.lit(1 << i | 1 << j) for i, j in _TABLES]), F.col("x.tab"))
+               .select("key", "id", F.coalesce("component", "id").alias("component")))
+    mixed = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("key")
+    ids = written(grouped.join(mixed, "key").select("id", "component").distinct(), "open-documents")
+    sets = materialize(_open_sets(rows_that_may_match(docs, "id", ids.select("id")), width, percent).join(ids, "id"), "open-sets")
+    rows = sets.select("id", "component", "n", F.posexplode("shingles").alias("place", "shingle"))
+
+    def least(sizes: Column) -> Column:
+        """Common shingles that two sets need, given the sum of their sizes."""
+        return F.floor((sizes * percent + 99 + percent) / (100 + percent))  # rounded up
+
+    # The larger set looks for the smaller one, which has to offer fewer shingles.
+    x, y = rows.alias("x"), rows.filter(F.col("place") <= F.col("n") - least(2 * F.col("n"))).alias("y")
+    larger, smaller = F.col("x.n"), F.col("y.n")
+    pairs = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") != F.col("y.component"))
+                   & ((larger > smaller) | (larger == smaller) & (F.col("x.id") > F.col("y.id"))) & (100 * smaller >= percent * larger)
+                   & (F.least(larger - F.col("x.place"), smaller - F.col("y.place")) >= least(larger + smaller)))
+    pairs = written(pairs.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct(), "open-pairs")
     # Sets overlap enough exactly if the shingles in only one of them are at most this share of both sizes.
-    left, right = both("n_shingles")
-    apart = F.greatest(F.abs(left - right), reduce(add, [F.bit_count(a.bitwiseXOR(b)) for a, b in map(both, _SKETCH)]))
-    pairs = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.component") > F.col("y.component"))
-                   & (apart * (100 + percent) <= (left + right) * (100 - percent))
-                   & (equal.bitwiseAND(up_to) == own))
-    return materialize(pairs.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")), "undecided-pairs")
+    left, right = (sets.select(*[F.col(c).alias(f"{side}_{c}") for c in ("id", "n", *_SKETCH)]) for side in "ab")
+    both = F.col("a_n") + F.col("b_n")
+    apart = reduce(add, [F.bit_count(F.col(f"a_{c}").bitwiseXOR(F.col(f"b_{c}"))) for c in _SKETCH])
+    found = pairs.join(left, F.col("a") == F.col("a_id")).join(right, F.col("b") == F.col("b_id"))
+    return written(found.filter(apart * (100 + percent) <= both * (100 - percent)).select("a", "b"), "undecided-pairs")
 
 
 def _followed(links: DataFrame) -> DataFrame:
@@ -185,7 +222,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     least ``percent`` per cent of all their shingles.  One row per document:
     ``doc_id``, ``n_shingles``, ``component_id`` (smallest linked document,
     directly or through others) and ``kept``.  Texts that are null, empty or
-    without words have no shingles and stay on their own.
+    without words have no shingles and stay on their own.  Repeated rows each
+    get a row, with the component of their id; a row without an id is never
+    kept, as its ``kept`` is null.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     signed = materialize(_signatures(docs, width), "signatures")
@@ -203,7 +242,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                          .filter(F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select("a", "b"), "open-links")
     groups = connected_components(links.unionByName(_confirmed(open_links, docs, width, percent)))
     # Then every other pair of a bucket that would join two groups.
-    late = written(_confirmed(_undecided(members, classes, groups, docs, width, percent), docs, width, percent), "late-links")
+    late = written(_confirmed(_undecided(members, groups, docs, width, percent), docs, width, percent), "late-links")
     if not late.isEmpty():
         groups = connected_components(groups.toDF("a", "b").unionByName(late))
     labelled = written(classes.join(groups, F.col("id") == F.col("node"), "left")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from heldout.llm.components import connected_components
 from heldout.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
-from heldout.llm.near_dedup import drop_near_duplicates, near_duplicates
+from heldout.llm.near_dedup import _undecided, drop_near_duplicates, near_duplicates
 
 COLUMNS = "doc_id long, text string, digest string, row string"  # the last two clash with working names
 
@@ -94,6 +94,17 @@ def test_near_duplicates_that_no_bucket_starts_with(spark):
     assert sorted((r.doc_id, r.component_id) for r in got) == [(i, 60) for i in range(61, 70)]
 
 
+def test_pages_of_a_template_do_not_all_meet(spark):
+    # 800 pages share 79 % of their words pair by pair; the last is a copy of the one before but for one word.
+    base = [f"w{i}" for i in range(158)]
+    texts = [" ".join(base + [f"own{i}x{k}" for k in range(21)]) for i in range(800)]
+    texts.append(texts[-1].replace("own799x3", "other"))
+    docs = frame(spark, texts).select(F.col("doc_id").alias("id"), "text")
+    members = docs.select(F.lit(1).alias("key"), "id", F.lit(0).alias("b"))  # as if all were in one bucket
+    groups = spark.createDataFrame([], "node long, component long")
+    assert [tuple(r) for r in _undecided(members, groups, docs, 1, 80).collect()] == [(800, 799)]
+
+
 def test_near_duplicates_without_rows(spark):
     docs = frame(spark, ["a"]).limit(0)
     assert near_duplicates(docs).count() == 0
