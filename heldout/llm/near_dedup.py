@@ -159,25 +159,22 @@ def _undecided(members: DataFrame, groups: DataFrame, docs: DataFrame, width: in
     mixed = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("key")
     ids = written(grouped.join(mixed, "key").select("id", "component").distinct(), "open-documents")
     sets = materialize(_open_sets(rows_that_may_match(docs, "id", ids.select("id")), width, percent).join(ids, "id"), "open-sets")
-    rows = sets.select("id", "component", "n", F.posexplode("shingles").alias("place", "shingle"))
+    rows = sets.select("id", "component", "n", *_SKETCH, F.posexplode("shingles").alias("place", "shingle"))
 
     def least(sizes: Column) -> Column:
         """Common shingles that two sets need, given the sum of their sizes."""
         return F.floor((sizes * percent + 99 + percent) / (100 + percent))  # rounded up
 
-    # The larger set looks for the smaller one, which has to offer fewer shingles.
+    # The larger set looks for the smaller one, which has to offer fewer shingles.  Sets overlap enough
+    # exactly if the shingles in only one of them, of which sketches show some, are at most a share of both sizes.
     x, y = rows.alias("x"), rows.filter(F.col("place") <= F.col("n") - least(2 * F.col("n"))).alias("y")
     larger, smaller = F.col("x.n"), F.col("y.n")
+    apart = reduce(add, [F.bit_count(F.col(f"x.{c}").bitwiseXOR(F.col(f"y.{c}"))) for c in _SKETCH])
     pairs = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") != F.col("y.component"))
                    & ((larger > smaller) | (larger == smaller) & (F.col("x.id") > F.col("y.id"))) & (100 * smaller >= percent * larger)
-                   & (F.least(larger - F.col("x.place"), smaller - F.col("y.place")) >= least(larger + smaller)))
-    pairs = written(pairs.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct(), "open-pairs")
-    # Sets overlap enough exactly if the shingles in only one of them are at most this share of both sizes.
-    left, right = (sets.select(*[F.col(c).alias(f"{side}_{c}") for c in ("id", "n", *_SKETCH)]) for side in "ab")
-    both = F.col("a_n") + F.col("b_n")
-    apart = reduce(add, [F.bit_count(F.col(f"a_{c}").bitwiseXOR(F.col(f"b_{c}"))) for c in _SKETCH])
-    found = pairs.join(left, F.col("a") == F.col("a_id")).join(right, F.col("b") == F.col("b_id"))
-    return written(found.filter(apart * (100 + percent) <= both * (100 - percent)).select("a", "b"), "undecided-pairs")
+                   & (F.least(larger - F.col("x.place"), smaller - F.col("y.place")) >= least(larger + smaller))
+                   & (apart * (100 + percent) <= (larger + smaller) * (100 - percent)))
+    return written(pairs.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct(), "undecided-pairs")
 
 
 def _followed(links: DataFrame) -> DataFrame:
