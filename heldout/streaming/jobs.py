@@ -8,7 +8,8 @@ and no input row is counted or written twice:
   running half counts); after every micro-batch the trigrams it changed are
   written to ``<table>/changes/batch_id=<n>`` — a replayed batch rewrites the
   same folder with the same rows — and the current table is the latest row
-  per trigram, read from the last periodic snapshot plus later changes;
+  per trigram, read from the last periodic snapshot plus later changes; the
+  model is published as the small table of its classes, joined when read;
 * bad lines go to the exactly-once file sink; request answers are written
   per micro-batch to a folder that a replayed batch rewrites identically.
 """
@@ -21,13 +22,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from heldout.operators.estimation import estimate
+from heldout.operators.estimation import (TRIGRAM, assign_probabilities, class_statistics, deleted_estimate,
+                                          held_out_pairs, total_counts)
 from heldout.operators.lookup import answer_requests
-from heldout.operators.records import bad_line_reasons
 from heldout.operators.ordering import rank_continuations
+from heldout.operators.records import bad_line_reasons
+from heldout.operators.sizing import join_keys_null_safe
 from heldout.plans.model import CORPUS, split_records
 
-TRIGRAM = ["w1", "w2", "w3"]
+STATISTICS = ["n0", "n1", "t0", "t1"]
 
 
 def _start(writer, trigger: dict | None) -> StreamingQuery:
@@ -65,16 +68,12 @@ def _batch_folders(spark: SparkSession, folder: str) -> list[int]:
     return sorted(ids)
 
 
-def _latest_rows(spark: SparkSession, table_path: str, by: Sequence[str],
-                 before: int | None = None) -> DataFrame | None:
-    """The last written half counts of every trigram: latest snapshot plus later changes.
-
-    With ``before`` only older snapshots count: a batch that is run again must
-    not trust the snapshot it may have begun to write.
-    """
-    snapshots = [b for b in _batch_folders(spark, f"{table_path}/snapshots") if before is None or b < before]
+def _history(spark: SparkSession, table_path: str, until: int | None = None) -> DataFrame | None:
+    """Half counts as written by the batches up to ``until``, with ``batch_id``: the last snapshot and later changes."""
+    snapshots, changes = ([b for b in _batch_folders(spark, f"{table_path}/{kind}") if until is None or b <= until]
+                          for kind in ("snapshots", "changes"))
     last = snapshots[-1] if snapshots else -1
-    later = [b for b in _batch_folders(spark, f"{table_path}/changes") if b > last]
+    later = [b for b in changes if b > last]
     parts = []
     if snapshots:
         parts.append(spark.read.parquet(f"{table_path}/snapshots/batch_id={last}").withColumn("batch_id", F.lit(last)))
@@ -83,24 +82,52 @@ def _latest_rows(spark: SparkSession, table_path: str, by: Sequence[str],
                      .parquet(*[f"{table_path}/changes/batch_id={b}" for b in later]))
     if not parts:
         return None
-    changes = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    latest = changes.groupBy(*by, *TRIGRAM).agg(
-        F.max_by(F.struct("r0", "r1"), "batch_id").alias("_now"))
+    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+
+
+def _latest(history: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The last written half counts of every trigram."""
+    latest = history.groupBy(*by, *TRIGRAM).agg(F.max_by(F.struct("r0", "r1"), "batch_id").alias("_now"))
     return latest.select(*by, *TRIGRAM, F.col("_now.r0").alias("r0"), F.col("_now.r1").alias("r1"))
 
 
-def current_counts(spark: SparkSession, table_path: str, by: Sequence[str] = CORPUS) -> DataFrame:
-    """The counts table as of the last finished batch: ``(by, w1, w2, w3, r0, r1, r)``, r > 0."""
-    rows = _latest_rows(spark, table_path, by)
-    if rows is None:
+def current_counts(spark: SparkSession, table_path: str, by: Sequence[str] = CORPUS,
+                   until: int | None = None) -> DataFrame:
+    """The counts table as of the last finished batch, or as of batch ``until``: ``(by, w1, w2, w3, r0, r1, r)``, r > 0."""
+    history = _history(spark, table_path, until)
+    if history is None:
         schema = ", ".join([f"{c} string" for c in [*by, *TRIGRAM]] + ["r0 bigint", "r1 bigint"])
-        rows = spark.createDataFrame([], schema)
-    return rows.withColumn("r", F.col("r0") + F.col("r1")).where(F.col("r") > 0)
+        return total_counts(spark.createDataFrame([], schema))
+    return total_counts(_latest(history, by))
+
+
+def _classes_after(spark: SparkSession, table_path: str, changed: DataFrame, batch_id: int,
+                   by: Sequence[str]) -> DataFrame:
+    """Class statistics after a batch that changed the trigrams ``changed``.
+
+    They are those after the batch before, without what the changed trigrams
+    gave to them then, and with what they give now.  So the table of trigrams is
+    only searched for the changed ones.  All are counted anew if the batch before
+    left no statistics, as when publishing begins on a stream that already ran.
+    """
+    history = _history(spark, table_path, batch_id - 1)
+    if history is not None and batch_id - 1 not in _batch_folders(spark, f"{table_path}/classes"):
+        return class_statistics(held_out_pairs(current_counts(spark, table_path, by, batch_id), by), by)
+    now = class_statistics(held_out_pairs(changed, by), by)
+    if history is None:
+        return now
+    keys = [*by, *TRIGRAM]
+    old = _latest(join_keys_null_safe(history, changed.select(*keys), keys, "left_semi"), by)
+    then = class_statistics(held_out_pairs(old, by), by)
+    then = then.select(*by, "r", *[(-F.col(c)).alias(c) for c in STATISTICS])
+    before = spark.read.parquet(f"{table_path}/classes/batch_id={batch_id - 1}")
+    sums = before.unionByName(now).unionByName(then).groupBy(*by, "r").agg(*[F.sum(c).alias(c) for c in STATISTICS])
+    return sums.where("n0 + n1 > 0")
 
 
 def start_section_counts(lines: DataFrame, stop_words: DataFrame | Iterable[str], table_path: str,
                          checkpoint_path: str, seed: int = 42, by: Sequence[str] = CORPUS,
-                         model_path: str | None = None, trigger: dict | None = None,
+                         publish_model: bool = False, trigger: dict | None = None,
                          compact_every: int = 20) -> StreamingQuery:
     """Count trigram half totals as lines arrive; optionally publish the model after each batch.
 
@@ -109,21 +136,25 @@ def start_section_counts(lines: DataFrame, stop_words: DataFrame | Iterable[str]
     ``<table>/changes/batch_id=<n>``; every ``compact_every`` batches the
     whole current table is also written to ``<table>/snapshots/batch_id=<n>``,
     so readers never scan more than that many batches of changes.  With
-    ``model_path`` the whole model is re-estimated from the current counts
-    after every batch (a new batch may change ``N`` and every class) and
-    written to ``<model_path>/batch_id=<n>``.
+    ``publish_model`` every batch also writes the class statistics, which is all
+    that :func:`published_model` needs beside the counts: a new batch may change
+    every probability, but only through its class and the corpus size.
     """
     spark = lines.sparkSession
     totals = running_half_counts(lines, stop_words, seed, by)
 
     def publish(changed: DataFrame, batch_id: int) -> None:
-        changed.write.mode("overwrite").parquet(f"{table_path}/changes/batch_id={batch_id}")
+        written = f"{table_path}/changes/batch_id={batch_id}"
+        changed.write.mode("overwrite").parquet(written)
+        changed = spark.read.schema(changed.schema).parquet(written)
         if compact_every > 0 and batch_id % compact_every == compact_every - 1:
-            snapshot = _latest_rows(spark, table_path, by, before=batch_id)
+            # A batch that is run again must not read the snapshot it may have begun to write.
+            history, rows = _history(spark, table_path, batch_id - 1), changed.withColumn("batch_id", F.lit(batch_id))
+            snapshot = _latest(rows if history is None else history.unionByName(rows), by)
             snapshot.write.mode("overwrite").parquet(f"{table_path}/snapshots/batch_id={batch_id}")
-        if model_path is not None:
-            model = estimate(current_counts(spark, table_path, by), by)
-            model.write.mode("overwrite").parquet(f"{model_path}/batch_id={batch_id}")
+        if publish_model:
+            classes = _classes_after(spark, table_path, changed, batch_id, by)
+            classes.coalesce(1).write.mode("overwrite").parquet(f"{table_path}/classes/batch_id={batch_id}")
 
     writer = (totals.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint_path)
@@ -131,11 +162,17 @@ def start_section_counts(lines: DataFrame, stop_words: DataFrame | Iterable[str]
     return _start(writer, trigger)
 
 
-def published_model(spark: SparkSession, model_path: str, by: Sequence[str] = CORPUS) -> DataFrame:
-    """The model published after the last batch, ranked: ``(by, w1, w2, w3, r, p, rank)``."""
-    last = _batch_folders(spark, model_path)[-1]
-    model = spark.read.parquet(f"{model_path}/batch_id={last}")
-    return rank_continuations(model.select(*by, *TRIGRAM, "r", "p"), by)
+def published_model(spark: SparkSession, table_path: str, by: Sequence[str] = CORPUS) -> DataFrame:
+    """The model as of the last batch that published it, ranked: ``(by, w1, w2, w3, r, p, rank)``.
+
+    Counts of later batches are left out, so it is consistent while the stream runs.
+    """
+    last = _batch_folders(spark, f"{table_path}/classes")[-1]
+    classes = spark.read.parquet(f"{table_path}/classes/batch_id={last}")
+    # Every occurrence is counted in the class of its trigram and half.
+    sizes = classes.groupBy(*by).agg(F.sum(F.col("r") * (F.col("n0") + F.col("n1"))).alias("n"))
+    model = assign_probabilities(current_counts(spark, table_path, by, last), deleted_estimate(classes, sizes, by), by)
+    return rank_continuations(model, by)
 
 
 def start_quarantine(lines: DataFrame, out_path: str, checkpoint_path: str,

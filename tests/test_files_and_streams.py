@@ -5,7 +5,10 @@ import shutil
 
 import pytest
 
+from heldout.operators.estimation import estimate
+from heldout.operators.ordering import rank_continuations
 from heldout.plans import jobs, queries
+from heldout.plans.model import CORPUS, count_trigrams, split_records
 from heldout.sources.ngram_files import scan_ngram_sequencefile, scan_ngram_text
 from heldout.streaming import jobs as stream
 
@@ -79,3 +82,23 @@ def test_counts_survive_an_interrupted_snapshot(spark, small_dir, scratch, left)
     assert sorted(map(tuple, stream.current_counts(spark, f"{scratch}/counts").collect())) == want
     run()
     assert sorted(map(tuple, stream.current_counts(spark, f"{scratch}/counts").collect())) == want
+
+
+def test_published_model_follows_every_batch(spark, small_dir, scratch):
+    """Batches change counts that earlier ones published, publishing begins late, and each model equals the batch one."""
+    lines = queries.table(spark, small_dir, "ngram_lines").limit(3000).persist()
+    stops = queries.table(spark, small_dir, "stop_words")
+    read = None
+    # The last lines repeat the first ones, so their trigrams move to other classes.
+    for part, publish in ((0, False), (1, True), (0, True)):
+        new = lines.where(f"line_id % 2 = {part}")
+        new.coalesce(1).write.mode("append").parquet(f"{scratch}/source")
+        read = new if read is None else read.unionByName(new)
+        source = spark.readStream.schema(lines.schema).parquet(f"{scratch}/source")
+        stream.start_section_counts(source, stops, f"{scratch}/counts", f"{scratch}/progress", publish_model=publish,
+                                    trigger={"availableNow": True}, compact_every=2).awaitTermination()
+        if publish:
+            want = rank_continuations(estimate(count_trigrams(split_records(read, stops))), CORPUS)
+            got = stream.published_model(spark, f"{scratch}/counts")
+            assert got.count() > 50
+            assert sorted(map(tuple, got.select(want.columns).collect())) == sorted(map(tuple, want.collect()))
