@@ -19,6 +19,7 @@ import re
 from array import array
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,8 @@ KEPT_WORDS = 500_000
 BLOCK_CHARS = 1 << 20
 #: Places (as a power of two) for answers on neighbouring pieces.
 KEPT_PAIRS_LOG2 = 19
+#: Places (as a power of two) of the maps that most substrings fail before any search.
+SIEVE_LOG2 = 18
 _NEVER = np.int64(1) << 40
 
 
@@ -82,10 +85,12 @@ class PieceCodec:
         by_length = defaultdict(list)
         for p in words:
             by_length[len(p)].append(p)
-        self.keys, self.ids = {}, {}
+        self.keys, self.ids, self.sieves = {}, {}, {}
         for n, group in by_length.items():
-            keys = self._prefix_hashes(self._codes(group, n))[:, n]
+            keys = self._prefix_hashes(group, n)[n]
             at = np.argsort(keys)
+            self.sieves[n] = np.zeros(1 << SIEVE_LOG2, bool)
+            self.sieves[n][keys >> np.uint64(64 - SIEVE_LOG2)] = True
             self.keys[n], self.ids[n] = keys[at], np.array([words[p] for p in group])[at]
 
     def _index_merges(self, words: dict[str, int]) -> None:
@@ -109,14 +114,12 @@ class PieceCodec:
         self.pair_keys, self.pair_ranks = (np.array(x, np.int64) for x in zip(*pairs, strict=True))
 
     @staticmethod
-    def _codes(words: Sequence[str], length: int) -> np.ndarray:
-        return np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32).reshape(-1, length)
-
-    @staticmethod
-    def _prefix_hashes(codes: np.ndarray) -> np.ndarray:
-        out = np.zeros((len(codes), codes.shape[1] + 1), np.uint64)
-        for i in range(codes.shape[1]):
-            out[:, i + 1] = out[:, i] * np.uint64(_BASE) + codes[:, i] + np.uint64(1)
+    def _prefix_hashes(words: Sequence[str], length: int) -> np.ndarray:
+        """Hashes of the first 0, 1, ... ``length`` characters of words of that length, a column for each word."""
+        codes = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32).reshape(-1, length).T
+        out = np.zeros((length + 1, len(words)), np.uint64)
+        for i in range(length):
+            out[i + 1] = (out[i] + codes[i] + np.uint64(1)) * np.uint64(_BASE)
         return out
 
     def _may_follow(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -147,45 +150,62 @@ class PieceCodec:
                                   np.where(undo_left, right, self.left[right])[go], open_[go])
         return good
 
-    def _encode_equal(self, words: Sequence[str], length: int) -> list[list[int]]:
-        """Piece ids of words of one length.  While they advance, a character without a piece has the id ``size``."""
-        hashes = self._prefix_hashes(self._codes(words, length))
-        last = np.full((len(words), length + 1), -1)
-        step = np.zeros((len(words), length + 1), np.int64)
-        powers = [np.uint64(pow(_BASE, n, 1 << 64)) for n in range(self.longest + 1)]
-        for end in range(1, length + 1):
-            rows, sizes, found = [], [], []
-            for n in range(1, min(end, self.longest) + 1):
-                if n not in self.keys:
-                    continue
-                key = hashes[:, end] - hashes[:, end - n] * powers[n]
-                at = np.minimum(np.searchsorted(self.keys[n], key), len(self.keys[n]) - 1)
-                hit = self.keys[n][at] == key
-                piece = np.where(hit, self.ids[n][at], self.size)
-                row = np.arange(len(words)) if n == 1 else np.flatnonzero(hit)
-                rows.append(row)
-                sizes.append(np.full(len(row), n))
-                found.append(piece[row])
-            row, size, piece = map(np.concatenate, (rows, sizes, found))
-            before = last[row, end - size]
+    def _pieces_within(self, words: Sequence[str], length: int) -> tuple[np.ndarray, ...]:
+        """Where pieces end in words of one length, the word, the piece and its length, by end and then by length.
+
+        A character without a piece has the id ``size``.
+        """
+        hashes, found = self._prefix_hashes(words, length), []
+        for n in range(1, min(length, self.longest) + 1):
+            if n not in self.keys:
+                continue
+            key = (hashes[n:] - hashes[:-n] * np.uint64(pow(_BASE, n, 1 << 64))).ravel()
+            place = np.arange(len(key)) if n == 1 else np.flatnonzero(self.sieves[n][key >> np.uint64(64 - SIEVE_LOG2)])
+            key = key[place]
+            at = np.minimum(np.searchsorted(self.keys[n], key), len(self.keys[n]) - 1)
+            hit = self.keys[n][at] == key
+            piece = np.where(hit, self.ids[n][at], self.size)
+            if n > 1:
+                place, piece = place[hit], piece[hit]
+            found.append((place // len(words) + n, place % len(words), piece, np.full(len(place), n)))
+        end, *others = map(np.concatenate, zip(*found, strict=True))
+        order = np.argsort(end, kind="stable")
+        return end[order], *(x[order] for x in others)
+
+    def _encode_equal(self, words: Sequence[str], length: int) -> list[bytes]:
+        """Piece ids of words of one length, as the bytes of 32-bit integers."""
+        ends, rows, pieces, sizes = self._pieces_within(words, length)
+        last = np.full((length + 1, len(words)), -1)
+        step = np.zeros((length + 1, len(words)), np.int64)
+        bounds = np.searchsorted(ends, np.arange(1, length + 2)).tolist()
+        for end, (a, b) in enumerate(zip(bounds, bounds[1:], strict=False), 1):
+            row, piece, size = rows[a:b], pieces[a:b], sizes[a:b]
             fits = size == end
-            fits[~fits] = self._may_follow(before[~fits], piece[~fits])
-            row, size, piece = row[fits], size[fits], piece[fits]
-            np.maximum.at(step[:, end], row, size)
-            longest = step[row, end] == size
-            last[row[longest], end] = piece[longest]
-        return [self._path(word, *rows) for word, *rows in zip(words, last.tolist(), step.tolist(), strict=True)]
-
-    def _path(self, word: str, last: list[int], step: list[int]) -> list[int]:
-        """Follow the back pointers; a character without a piece becomes its bytes."""
-        path, end = [], len(word)
-        while end:
-            if last[end] < self.size:
-                path.append(last[end])
-            else:
-                path += self.byte_ids[list(word[end - 1].encode("utf-8", "surrogatepass"))].tolist()[::-1]
-            end -= step[end]
-        return path[::-1]
+            inner = np.flatnonzero(~fits)
+            fits[inner] = self._may_follow(last[end - size[inner], row[inner]], piece[inner])
+            row = row[fits]
+            last[end, row], step[end, row] = piece[fits], size[fits]  # of several, the longest comes last and stays
+        return self._paths(words, last, step)
+
+    def _paths(self, words: Sequence[str], last: np.ndarray, step: np.ndarray) -> list[bytes]:
+        """Follow all words' back pointers together; a character without a piece becomes its bytes."""
+        row, end, taken = np.arange(len(words)), np.full(len(words), len(last) - 1), []
+        while len(row):
+            taken.append((row, end, last[end, row]))
+            end = end - step[end, row]
+            row, end = row[end > 0], end[end > 0]
+        row, end, ids = map(np.concatenate, zip(*reversed(taken), strict=True))
+        order = np.argsort(row, kind="stable")
+        row, end, ids = row[order], end[order], ids[order]
+        unknown = np.flatnonzero(ids == self.size)
+        if len(unknown):
+            spelled = [self.byte_ids[list(words[r][e - 1].encode("utf-8", "surrogatepass"))]
+                       for r, e in zip(row[unknown].tolist(), end[unknown].tolist(), strict=True)]
+            at = np.repeat(unknown, [len(s) for s in spelled])
+            row, ids = np.insert(row, at, row[at]), np.insert(ids, at, np.concatenate(spelled))
+            row, ids = row[ids < self.size], ids[ids < self.size]
+        data, ends = ids.astype(np.int32).tobytes(), (4 * np.cumsum(np.bincount(row, minlength=len(words)))).tolist()
+        return [data[a:b] for a, b in zip([0, *ends], ends, strict=False)]
 
     def _blank_run(self, n: int) -> list[int]:
         """Pieces of ``n`` spaces in a row, the longest first."""
@@ -195,12 +215,10 @@ class PieceCodec:
     def _learn(self, words: set[str]) -> None:
         """Encode new words; all spaces of a word but the last stand apart from its other characters."""
         extra = {word: len(word) - len(word.lstrip(SPACE)) - 1 for word in words if word.startswith(SPACE * 2)}
-        by_length = defaultdict(list)
-        for core in words.difference(extra).union(word[n:] for word, n in extra.items()):
-            by_length[len(core)].append(core)
-        for length, cores in by_length.items():
-            for core, path in zip(cores, self._encode_equal(cores, length), strict=True):
-                self.known[core] = array("i", path).tobytes()
+        cores = words.difference(extra).union(word[n:] for word, n in extra.items()) if extra else words
+        for length, group in groupby(sorted(cores, key=len), len):
+            equal = list(group)
+            self.known.update(zip(equal, self._encode_equal(equal, length), strict=True))
         for word, n in extra.items():
             path = array("i", self.known[word[n:]])
             alone = path[0] == self.blanks[1]
@@ -209,10 +227,11 @@ class PieceCodec:
     def encode(self, texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """All ids one after the other, and where each text's ids begin (with the end as last value)."""
         cut = [self.words.findall(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
-        new = {word for words in cut for word in words if word not in self.known}
+        words = set().union(*cut)
+        new = words.difference(self.known)
         if len(self.known) + len(new) > KEPT_WORDS:
             self.known.clear()
-            new = {word for words in cut for word in words}
+            new = words
         self._learn(new)
         parts = [b"".join(map(self.known.__getitem__, words)) for words in cut]
         return (np.frombuffer(b"".join(parts), np.int32),
