@@ -19,9 +19,9 @@ import io
 import re
 import uuid
 import zlib
-from array import array
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -100,7 +100,12 @@ class ByteTokenizer:
     _TWO_BLANKS = re.compile(r"\s\s")
 
     def __init__(self, definition: str):
-        self.definition, self.known = definition, {}
+        self.definition = definition
+        self._forget()
+
+    def _forget(self) -> None:
+        """Start anew: numbers of known chunks, the ids of all in a row, and where each one's ids begin, with the end."""
+        self.known, self.ids, self.bounds = {}, np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
     def __getstate__(self) -> str:
         return self.definition
@@ -130,11 +135,11 @@ class ByteTokenizer:
         """Encode new chunks, each with the space before it, in a few texts, and cut the ids by their bytes."""
         texts = [" " + " ".join(chunks[i:i + CHUNKS_IN_TEXT]) for i in range(0, len(chunks), CHUNKS_IN_TEXT)]
         ids = np.concatenate([np.array(coded.ids, np.uint32) for coded in self.library.encode_batch_fast(texts, add_special_tokens=False)])
-        ends = np.cumsum([len(c.encode()) + 1 for c in chunks])
+        ends = np.cumsum(pc.binary_length(pa.array(chunks, pa.string())).to_numpy().astype(np.int64) + 1)
         at = np.searchsorted(np.cumsum(self.bytes_of[ids]), ends) + 1
-        data = ids.tobytes()
-        for chunk, a, b in zip(chunks, [0, *at[:-1].tolist()], at.tolist(), strict=True):
-            self.known[chunk] = data[4 * a:4 * b]
+        self.known.update(zip(chunks, range(len(self.known), len(self.known) + len(chunks)), strict=True))
+        self.bounds = np.concatenate([self.bounds, len(self.ids) + at])
+        self.ids = np.concatenate([self.ids, ids])
 
     def encode(self, texts: Sequence[str], end: Sequence[int] = ()) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end``, and where each text's ids begin, with the end of all."""
@@ -145,20 +150,24 @@ class ByteTokenizer:
         first = bounds[:-1]  # a text's first chunk has no space before it
         later = np.zeros(len(distinct), bool)
         later[np.delete(chunk, first)] = True
-        new = [c for c, wanted in zip(distinct, later.tolist(), strict=True) if wanted and c not in self.known]
+        number = np.array(list(map(self.known.get, distinct, repeat(-1))), np.int64)
+        new = np.flatnonzero(later & (number < 0))
         if len(self.known) + len(new) > KEPT_CHUNKS:
-            self.known.clear()
-            new = [c for c, wanted in zip(distinct, later.tolist(), strict=True) if wanted]
-        if new:
-            self._learn(new)
-        heads = self.library.encode_batch_fast([distinct[c] for c in chunk[first]], add_special_tokens=False)
-        # All pieces in one row: distinct chunks, the texts' first chunks, the end.
-        pieces = [*(self.known.get(c, b"") for c in distinct), *(array("I", h.ids).tobytes() for h in heads), array("I", end).tobytes()]
-        sizes = np.array([len(piece) // 4 for piece in pieces])
-        starts, pool = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(pieces), "<u4")
+            self._forget()
+            new = np.flatnonzero(later)
+        if len(new):
+            number[new] = len(self.known) + np.arange(len(new))
+            self._learn([distinct[i] for i in new.tolist()])
+        heads = [h.ids for h in self.library.encode_batch_fast([distinct[c] for c in chunk[first].tolist()], add_special_tokens=False)]
+        # All pieces: distinct chunks (those that only begin texts have none), the texts' first chunks, the end.
+        number[~later] = 0
+        own = np.cumsum([len(self.ids), *map(len, heads), len(end)])
+        starts = np.concatenate([self.bounds[number], own[:-1]])
+        sizes = np.concatenate([self.bounds[np.minimum(number + 1, len(self.known))], own[1:]]) - starts
+        pool = np.concatenate([self.ids, *(np.array(h, np.uint32) for h in [*heads, end])])
         chunk = chunk.astype(np.int64)
         chunk[first] = len(distinct) + np.arange(len(texts))
-        chunk = np.insert(chunk, bounds[1:], len(pieces) - 1)
+        chunk = np.insert(chunk, bounds[1:], len(starts) - 1)
         size = sizes[chunk]
         ends = np.cumsum(size)
         ids = pool[np.repeat(starts[chunk] - ends + size, size) + np.arange(size.sum())]
