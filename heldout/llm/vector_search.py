@@ -173,11 +173,12 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, scale: int
         yield from close()
 
     # Every block of queries meets every shard: shards are dealt to parts, and each part gets all blocks.
+    # These copies are many times the blocks' files, by whose size Spark would broadcast them, so they are merged.
     parts = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     blocks = asked.select("width", F.col("ids").alias("own"), F.col("vectors").alias("queries"),
                           F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"))
     dealt = shards.withColumn("part", F.pmod(F.xxhash64("ids"), F.lit(parts)).cast("int"))
-    pairs = blocks.join(dealt, ["width", "part"]).select("width", "own", "queries", "ids", "vectors", "nodes")
+    pairs = blocks.join(dealt.hint("merge"), ["width", "part"]).select("width", "own", "queries", "ids", "vectors", "nodes")
     found = pairs.mapInArrow(search, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -110,6 +110,12 @@ def test_nearest_vectors_equal_brute_force(spark):
     assert nearest_vectors(frame.limit(0), F.lit(True)).count() == 0
 
 
+def test_copies_of_the_queries_are_not_broadcast(spark):
+    frame = spark.range(200).selectExpr("id AS vec_id", "array(id * 0.01D, 1D) AS embedding")
+    plan = nearest_vectors(frame, F.col("vec_id") % 50 == 0)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_large_components_are_scored_exactly(spark):
     rng = np.random.default_rng(9)
     for size, rows in ((2.0e6, 400), (1e17, 300)):
