@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from heldout.operators.ordering import rank_continuations
 
 PREFIX = ["w1", "w2"]
+#: Requests for one prefix that are answered together.
+SHARE_REQUESTS = 256
 
 
 def next_words(model: DataFrame, by: Sequence[str] = ("corpus",)) -> DataFrame:
@@ -47,13 +49,24 @@ def answer_requests(ranked: DataFrame, requests: DataFrame,
     a null ``w2`` matches nothing.  Requests repeated in full are answered
     once.  A prefix found under several ``by`` groups answers from each, with
     each group's own ranks.
+
+    Requests for the same prefix and ``k`` have the same answers, so the model
+    meets shares of at most about ``SHARE_REQUESTS`` of them, and only the
+    answers of a share are repeated for its requests.  Shares are dealt to
+    tasks one by one, so a prefix that many ask for is answered by many tasks.
     """
+    everything = F.lit((1 << 31) - 1).cast("long")  # no rank is higher
     asked = distinct_requests(requests).select(
-        "request_id", F.col("w1").alias("_q1"), F.col("w2").alias("_q2"), "k")
-    joined = ranked.join(asked, (ranked["w1"] == asked["_q1"]) & (ranked["w2"] == asked["_q2"]),
-                         "inner")
-    wanted = F.col("k").isNull() | (F.col("rank") <= F.col("k"))
-    return joined.where(wanted).select("request_id", *by, "w3", "p", "rank")
+        "request_id", "w1", "w2", F.coalesce(F.col("k").cast("long"), everything).alias("_k")).where("_k > 0")
+    alike = ["w1", "w2", "_k"]
+    counted = asked.groupBy(*alike).agg(F.ceil(F.count(F.lit(1)) / SHARE_REQUESTS).alias("_shares"))
+    shares = (asked.join(counted, alike)
+              .groupBy(*alike, F.pmod(F.xxhash64("request_id"), F.col("_shares")).alias("_share"))
+              .agg(F.collect_list(F.struct("request_id")).alias("_requests")))
+    answers = ranked.join(shares.drop("_requests"), PREFIX).where(F.col("rank") <= F.col("_k"))
+    # Shuffled, not broadcast: this deals the answers out by share before they are repeated.
+    repeated = answers.join(shares.hint("shuffle_hash"), [*alike, "_share"])
+    return repeated.select(*by, "w3", "p", "rank", F.inline("_requests")).select("request_id", *by, "w3", "p", "rank")
 
 
 def answer_from_model(model: DataFrame, requests: DataFrame,
