@@ -29,3 +29,10 @@ def _check(answers, asked):
 def test_a_prefix_that_many_ask_for_is_looked_up_by_many_tasks(tables):
     model, requests, asked = tables
     _check(lookup_stored(model, requests), asked)
+
+
+def test_many_tasks_answer_from_a_model_of_several_corpora(tables):
+    model, requests, asked = tables
+    answers = answer_from_model(model.withColumn("corpus", F.explode(F.array(F.lit("en"), F.lit("he")))), requests)
+    for corpus in ("en", "he"):
+        _check(answers.where(F.col("corpus") == corpus), asked)
