@@ -221,11 +221,11 @@ def start_request_answers(requests: DataFrame, lookup_path: str, out_path: str,
     asked = requests.dropDuplicates(["request_id"])  # the state holds ids only
 
     def answer(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn("bucket", prefix_bucket(buckets))
-        wanted = [r["bucket"] for r in batch.select("bucket").distinct().collect()]
+        batch = batch.persist()  # read several times, which would run the de-duplication again
+        wanted = [r["bucket"] for r in batch.select(prefix_bucket(buckets).alias("bucket")).distinct().collect()]
         model = spark.read.parquet(lookup_path).where(F.col("bucket").isin(wanted)).drop("bucket")
-        answers = answer_requests(model, batch.drop("bucket"), by)
-        answers.write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
+        answer_requests(model, batch, by).write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
+        batch.unpersist()
 
     writer = (asked.writeStream.outputMode("append")
               .option("checkpointLocation", checkpoint_path)
