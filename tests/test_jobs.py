@@ -8,7 +8,7 @@ from heldout.plans import jobs, queries
 
 
 def test_merge_rerun_with_ledger_changes_nothing(spark, small_dir, scratch):
-    saved = queries._saved(spark, small_dir)
+    saved = queries.saved_half_counts(spark, small_dir)
     lines = queries.table(spark, small_dir, "ngram_lines")
     stops = queries.table(spark, small_dir, "stop_words")
     first = jobs.merge_new_counts_job(saved, None, lines, stops,
@@ -48,7 +48,7 @@ def test_merging_the_same_lines_again_and_again(spark, small_dir, scratch):
     stops = queries.table(spark, small_dir, "stop_words")
     line = spark.createDataFrame([(1, "corpus/en/a.seq", "x y z\t2000\t5\t1\t1")], "line_id long, source_file string, value string")
     other = spark.createDataFrame([(2, "corpus/en/a.seq", "x y z\t2001\t2\t1\t1")], line.schema)
-    saved, ledger, totals = queries._saved(spark, small_dir).limit(0), None, []
+    saved, ledger, totals = queries.saved_half_counts(spark, small_dir).limit(0), None, []
     for run, lines in enumerate((line, line, line, other, line, other)):
         merged = jobs.merge_new_counts_job(saved, ledger, lines, stops, f"{scratch}/m{run}", f"{scratch}/l{run}")
         totals.append(merged.first()["r"])
