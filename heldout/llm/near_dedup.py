@@ -40,6 +40,8 @@ _TABLES = list(combinations(range(COLLECTIONS), 2))
 #: Words of 64 bits in a set's sketch.
 SKETCH = 16
 _SKETCH = [f"sketch{i}" for i in range(SKETCH)]
+#: Rows whose texts are hashed at once: Python's copies and the hashes take several times the memory of the texts.
+ROWS = 512
 #: Places in which shingles are counted to tell rare from common ones.
 COUNTED_LOG2 = 18
 _SIGNATURE_SCHEMA = ", ".join(["id long", "n_shingles long", "set1 long", "set2 long", *(f"{b} long" for b in _BANDS)])
@@ -58,11 +60,18 @@ def signatures_of(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.stack(columns)
 
 
+def in_parts(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows``."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, rows):
+            yield batch.slice(first, rows)
+
+
 def _signatures(docs: DataFrame, width: int) -> DataFrame:
     """One row per document; the hashes of a document without words are 0."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches, ROWS):
             ids = batch.column(0)
             for first, hashes, bounds in shingle_sets(batch.column(1).to_pylist(), width):
                 sizes = np.diff(bounds)
@@ -110,7 +119,7 @@ def _frequencies(docs: DataFrame, width: int) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << COUNTED_LOG2, np.int64)
-        for batch in batches:
+        for batch in in_parts(batches, ROWS):
             for _, hashes, _ in shingle_sets(batch.column(0).to_pylist(), width):
                 total += np.bincount(_counted_places(hashes), minlength=len(total))
         place = np.flatnonzero(total)
@@ -137,7 +146,7 @@ def _open_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(_frequencies(docs, width))
 
     def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches, ROWS):
             for first, hashes, bounds in shingle_sets(batch.column(1).to_pylist(), width):
                 filled = np.flatnonzero(np.diff(bounds))
                 if len(filled):
@@ -187,7 +196,7 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> D
     """The pairs ``(a, b)`` whose full shingle sets overlap by ``percent`` of their union."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches, ROWS):
             left, right = batch.column(2).to_pylist(), batch.column(3).to_pylist()
             place = {text: i for i, text in enumerate(dict.fromkeys(right))}
             sets: dict[int, np.ndarray] = {}

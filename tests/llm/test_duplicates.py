@@ -3,12 +3,13 @@
 import random
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from heldout.llm.components import connected_components
 from heldout.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
-from heldout.llm.near_dedup import _undecided, drop_near_duplicates, near_duplicates
+from heldout.llm.near_dedup import _undecided, drop_near_duplicates, in_parts, near_duplicates
 
 COLUMNS = "doc_id long, text string, digest string, row string"  # the last two clash with working names
 
@@ -105,6 +106,13 @@ def test_pages_of_a_template_do_not_all_meet(spark):
     assert [tuple(r) for r in _undecided(members, groups, docs, 1, 80).collect()] == [(800, 799)]
 
 
+def test_long_batches_are_hashed_in_parts():
+    batches = [pa.RecordBatch.from_pydict({"id": list(range(n))}) for n in (7, 0, 3)]
+    parts = list(in_parts(iter(batches), 3))
+    assert [b.num_rows for b in parts] == [3, 3, 1, 3]
+    assert [i for b in parts for i in b.column(0).to_pylist()] == [*range(7), *range(3)]
+
+
 def test_near_duplicates_without_rows(spark):
     docs = frame(spark, ["a"]).limit(0)
     assert near_duplicates(docs).count() == 0
