@@ -44,6 +44,9 @@ _SKETCH = [f"sketch{i}" for i in range(SKETCH)]
 ROWS = 512
 #: Places in which shingles are counted to tell rare from common ones.
 COUNTED_LOG2 = 18
+#: About so many open documents are offered to all others first, and each time so many times more.
+FIRST_OFFERED = 64
+OFFERED_GROWTH = 4
 _SIGNATURE_SCHEMA = ", ".join(["id long", "n_shingles long", "set1 long", "set2 long", *(f"{b} long" for b in _BANDS)])
 
 
@@ -161,13 +164,8 @@ def _open_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
     return docs.mapInArrow(rare, ", ".join(["id long, n long, shingles array<long>", *(f"{c} long" for c in _SKETCH)]))
 
 
-def _undecided(members: DataFrame, groups: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` of open documents that lie in different groups and may overlap by ``percent``."""
-    grouped = (members.join(groups.toDF("id", "component"), "id", "left")
-               .select("key", "id", F.coalesce("component", "id").alias("component")))
-    mixed = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("key")
-    ids = written(grouped.join(mixed, "key").select("id", "component").distinct(), "open-documents")
-    sets = materialize(_open_sets(rows_that_may_match(docs, "id", ids.select("id")), width, percent).join(ids, "id"), "open-sets")
+def _alike(sets: DataFrame, offered: Column, percent: int) -> DataFrame:
+    """The pairs ``(a, b)`` of sets in different components that may overlap by ``percent``, where the smaller one is ``offered``."""
     rows = sets.select("id", "component", "n", *_SKETCH, F.posexplode("shingles").alias("place", "shingle"))
 
     def least(sizes: Column) -> Column:
@@ -176,7 +174,7 @@ def _undecided(members: DataFrame, groups: DataFrame, docs: DataFrame, width: in
 
     # The larger set looks for the smaller one, which has to offer fewer shingles.  Sets overlap enough
     # exactly if the shingles in only one of them, of which sketches show some, are at most a share of both sizes.
-    x, y = rows.alias("x"), rows.filter(F.col("place") <= F.col("n") - least(2 * F.col("n"))).alias("y")
+    x, y = rows.alias("x"), rows.filter(offered & (F.col("place") <= F.col("n") - least(2 * F.col("n")))).alias("y")
     larger, smaller = F.col("x.n"), F.col("y.n")
     apart = reduce(add, [F.bit_count(F.col(f"x.{c}").bitwiseXOR(F.col(f"y.{c}"))) for c in _SKETCH])
     pairs = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") != F.col("y.component"))
@@ -186,6 +184,43 @@ def _undecided(members: DataFrame, groups: DataFrame, docs: DataFrame, width: in
     return written(pairs.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct(), "undecided-pairs")
 
 
+def _joined_by(links: DataFrame, components: DataFrame) -> DataFrame:
+    """``components``, each ``(id, component)``, after ``links`` between their documents joined some."""
+    ends = links.join(components.toDF("a", "from"), "a").join(components.toDF("b", "to"), "b").select(F.col("from").alias("a"), F.col("to").alias("b"))
+    joined = connected_components(ends).toDF("component", "onto")
+    return written(components.join(joined, "component", "left").select("id", F.coalesce("onto", "component").alias("component")), "components")
+
+
+def _undecided(members: DataFrame, groups: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Pairs ``(a, b)`` of open documents that may overlap by ``percent``, enough to join all groups that belong together.
+
+    Of a large group's many links to a document one is enough.  So a few
+    documents are offered to all others first, then ever more of the rest, and
+    groups that confirmed links have joined by then do not meet again.  Every
+    document is offered once.  Of all pairs but the last offer's, only the confirmed ones are returned.
+    """
+    grouped = (members.join(groups.toDF("id", "component"), "id", "left")
+               .select("key", "id", F.coalesce("component", "id").alias("component")))
+    mixed = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("key")
+    components = written(grouped.join(mixed, "key").select("id", "component").distinct(), "open-documents")
+    ids = components.select("id")
+    docs = materialize(rows_that_may_match(docs, "id", ids).join(ids, "id", "left_semi"), "open-texts")
+    sets = materialize(_open_sets(docs, width, percent), "open-sets")
+    share, count, place, found = 1, components.count(), F.xxhash64("id"), []
+    while share * FIRST_OFFERED < count:
+        share *= OFFERED_GROWTH
+    offered = place % share == 0
+    while True:
+        pairs = _alike(sets.join(components, "id"), offered, percent)
+        if share == 1:
+            return reduce(DataFrame.unionByName, found, pairs)
+        found.append(written(_confirmed(pairs, docs, width, percent), "late-links"))
+        if not found[-1].isEmpty():
+            components = _joined_by(found[-1], components)
+        offered = (place % share != 0) & (place % (share // OFFERED_GROWTH) == 0)
+        share //= OFFERED_GROWTH
+
+
 def _followed(links: DataFrame) -> DataFrame:
     """Each document's link replaced by the link of the document it leads to, if that has one."""
     onward = links.toDF("b", "next")
@@ -247,7 +282,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                          .join(groups.toDF("a", "group_a"), "a", "left").join(groups.toDF("b", "group_b"), "b", "left")
                          .filter(F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select("a", "b"), "open-links")
     groups = connected_components(links.unionByName(_confirmed(open_links, docs, width, percent)))
-    # Then every other pair of a bucket that would join two groups.
+    # Then the other pairs of open documents, until none is left that would join two groups.
     late = written(_confirmed(_undecided(members, groups, docs, width, percent), docs, width, percent), "late-links")
     if not late.isEmpty():
         groups = connected_components(groups.toDF("a", "b").unionByName(late))

@@ -7,7 +7,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from heldout.llm.components import connected_components
+from heldout.llm import near_dedup
+from heldout.llm.components import connected_components, written
 from heldout.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from heldout.llm.near_dedup import _undecided, drop_near_duplicates, in_parts, near_duplicates
 
@@ -106,6 +107,25 @@ def test_pages_of_a_template_do_not_all_meet(spark):
     assert [tuple(r) for r in _undecided(members, groups, docs, 1, 80).collect()] == [(800, 799)]
 
 
+def test_pairs_grow_with_a_large_group_not_with_its_square(spark, monkeypatch):
+    # 600 versions of one text, of which any two share 81 % of their words; no bucket has joined any of them yet.
+    base = [f"w{i}" for i in range(162)]
+    docs = frame(spark, [" ".join(base + [f"own{i}x{k}" for k in range(19)]) for i in range(600)]).select(F.col("doc_id").alias("id"), "text")
+    members = docs.select(F.lit(1).alias("key"), "id", F.lit(0).alias("b"))
+    met = []
+
+    def counted(links, name):
+        out = written(links, name)
+        met.extend([out.count()] if name == "undecided-pairs" else [])
+        return out
+
+    monkeypatch.setattr(near_dedup, "written", counted)
+    links = _undecided(members, spark.createDataFrame([], "node long, component long"), docs, 1, 80)
+    assert {r.component for r in connected_components(links).collect()} == {0}
+    assert connected_components(links).count() == 599
+    assert sum(met) < 100 * 600  # all pairs are 179,700
+
+
 def test_long_batches_are_hashed_in_parts():
     batches = [pa.RecordBatch.from_pydict({"id": list(range(n))}) for n in (7, 0, 3)]
     parts = list(in_parts(iter(batches), 3))
