@@ -13,10 +13,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heldout.operators.ordering import rank_continuations
+from heldout.operators.sizing import materialize
 
 PREFIX = ["w1", "w2"]
 #: Requests for one prefix that are answered together.
 SHARE_REQUESTS = 256
+#: Ranks of one prefix that are looked up together.
+SHARE_RANKS = 4096
+#: Answers, and ranks looked up for shares of requests, that one task gives on average.
+TASK_ANSWERS = 4_000_000
+TASK_LOOKUPS = 1_000_000
+#: More tasks than this are never planned; they get more answers each instead.
+MOST_TASKS = 20_000
 
 
 def next_words(model: DataFrame, by: Sequence[str] = ("corpus",)) -> DataFrame:
@@ -52,20 +60,43 @@ def answer_requests(ranked: DataFrame, requests: DataFrame,
 
     Requests for the same prefix and ``k`` have the same answers, so the model
     meets shares of at most about ``SHARE_REQUESTS`` of them, and only the
-    answers of a share are repeated for its requests.  Shares are dealt to
-    tasks one by one, so a prefix that many ask for is answered by many tasks.
+    answers of a share are repeated for its requests.  A long prefix is cut
+    into slices of ``SHARE_RANKS`` ranks.  The number of tasks follows from the
+    number of answers, which may be far larger than the tables, and shares and
+    slices are dealt to them one by one: a prefix with many continuations that
+    many ask for is answered by many tasks.
     """
+    spark = ranked.sparkSession
     everything = F.lit((1 << 31) - 1).cast("long")  # no rank is higher
     asked = distinct_requests(requests).select(
         "request_id", "w1", "w2", F.coalesce(F.col("k").cast("long"), everything).alias("_k")).where("_k > 0")
     alike = ["w1", "w2", "_k"]
-    counted = asked.groupBy(*alike).agg(F.ceil(F.count(F.lit(1)) / SHARE_REQUESTS).alias("_shares"))
-    shares = (asked.join(counted, alike)
-              .groupBy(*alike, F.pmod(F.xxhash64("request_id"), F.col("_shares")).alias("_share"))
-              .agg(F.collect_list(F.struct("request_id")).alias("_requests")))
-    answers = ranked.join(shares.drop("_requests"), PREFIX).where(F.col("rank") <= F.col("_k"))
-    # Shuffled, not broadcast: this deals the answers out by share before they are repeated.
-    repeated = answers.join(shares.hint("shuffle_hash"), [*alike, "_share"])
+    lengths = ranked.groupBy(*PREFIX).agg(F.max("rank").cast("long").alias("_length"))
+    counted = asked.groupBy(*alike).agg(F.count(F.lit(1)).alias("_asked")).join(lengths, PREFIX).select(
+        *alike, "_asked", F.ceil(F.col("_asked") / SHARE_REQUESTS).alias("_shares"), "_length",
+        F.least("_k", "_length").alias("_reach"))
+    counted = materialize(counted, "asked-prefixes")
+    # As doubles: the products may be beyond a long.
+    size = counted.agg(F.sum(F.col("_asked").cast("double") * F.col("_reach")).alias("answers"),
+                       F.sum(F.col("_shares").cast("double") * F.col("_length")).alias("lookups")).first()
+    least = spark.sparkContext.defaultParallelism
+    lookup_tasks, answer_tasks = (max(least, min(int((rows or 0) // share), MOST_TASKS)) for rows, share in (
+        (size["lookups"], TASK_LOOKUPS), (size["answers"], TASK_ANSWERS)))
+
+    slices = F.explode(F.sequence(F.lit(0), F.floor((F.col("_reach") - 1) / SHARE_RANKS).cast("int"))).alias("_slice")
+    shares = counted.select(*alike, "_reach", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_shares") - 1)).alias("_share"))
+    looked_up = [*PREFIX, "_slice"]
+    sliced = ranked.withColumn("_slice", F.floor((F.col("rank") - 1) / SHARE_RANKS).cast("int"))
+    # Numbers of tasks are given, as small rows that become many would else be brought together in few.
+    answers = (sliced.repartition(lookup_tasks, *looked_up)
+               .join(shares.select(*alike, "_share", slices).repartition(lookup_tasks, *looked_up), looked_up)
+               .where(F.col("rank") <= F.col("_k")))
+    together = [*alike, "_share", "_slice"]
+    grouped = (asked.join(counted, alike)
+               .groupBy(*alike, "_reach", F.pmod(F.xxhash64("request_id"), F.col("_shares")).alias("_share"))
+               .agg(F.collect_list(F.struct("request_id")).alias("_requests"))
+               .select(*alike, "_share", "_requests", slices))
+    repeated = answers.repartition(answer_tasks, *together).join(grouped.repartition(answer_tasks, *together), together)
     return repeated.select(*by, "w3", "p", "rank", F.inline("_requests")).select("request_id", *by, "w3", "p", "rank")
 
 
@@ -79,7 +110,7 @@ def answer_from_model(model: DataFrame, requests: DataFrame,
     """
     asked = distinct_requests(requests)
     wanted = model.join(asked.select("w1", "w2"), ["w1", "w2"], "left_semi")
-    return answer_requests(rank_continuations(wanted, by), asked, by)
+    return answer_requests(materialize(rank_continuations(wanted, by), "asked-model"), asked, by)
 
 
 def prefix_summary(ranked_or_model: DataFrame, by: Sequence[str] = ("corpus",)) -> DataFrame:

@@ -1,6 +1,9 @@
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
+from heldout.operators import lookup
 from heldout.operators.lookup import SHARE_REQUESTS, answer_from_model, lookup_stored
 
 KS = [None, 0, 3, 100, -1]
@@ -36,3 +39,18 @@ def test_many_tasks_answer_from_a_model_of_several_corpora(tables):
     answers = answer_from_model(model.withColumn("corpus", F.explode(F.array(F.lit("en"), F.lit("he")))), requests)
     for corpus in ("en", "he"):
         _check(answers.where(F.col("corpus") == corpus), asked)
+
+
+def test_the_number_of_tasks_follows_from_the_answers(spark, monkeypatch):
+    """Small tables with many answers; a long prefix is cut at ranks, and each answer is given once."""
+    monkeypatch.setattr(lookup, "SHARE_RANKS", 16)
+    monkeypatch.setattr(lookup, "TASK_ANSWERS", 1000)
+    model = spark.range(100).select(F.lit("a").alias("w1"), F.lit("b").alias("w2"), F.format_string("w%03d", "id").alias("w3"),
+                                    (1 / (F.col("id") + 1)).alias("p"))
+    requests = spark.range(600).select(F.col("id").alias("request_id"), F.lit("a").alias("w1"), F.lit("b").alias("w2"),
+                                       F.when(F.col("id") % 2 == 0, 33).alias("k"))
+    rows = answer_from_model(model, requests, ()).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((r["request_id"], r["rank"], r["w3"]) for r in rows) == [
+        (i, n + 1, f"w{n:03}") for i in range(600) for n in range(100 if i % 2 else 33)]
+    tasks = Counter(r["task"] for r in rows)
+    assert len(tasks) > 8 and max(tasks.values()) < len(rows) / 4
