@@ -4,12 +4,12 @@ All jobs take a streaming DataFrame (``spark.readStream...``) and keep their
 progress in a checkpoint folder, so a stopped job resumes where it left off
 and no input row is counted or written twice:
 
-* counts are a stateful aggregation (the state store holds each trigram's
-  running half counts); after every micro-batch the trigrams it changed are
-  written to ``<table>/changes/batch_id=<n>`` — a replayed batch rewrites the
-  same folder with the same rows — and the current table is the latest row
-  per trigram, read from the last periodic snapshot plus later changes; the
-  model is published as the small table of its classes, joined when read;
+* every micro-batch counts its own lines and writes what they add to each
+  trigram to ``<table>/additions/batch_id=<n>`` — a replayed batch rewrites the
+  same folder with the same rows — and the current table is the sum of the last
+  periodic snapshot and later additions, so no trigram is held in memory
+  between batches; the model is published as the small table of its classes,
+  joined when read;
 * bad lines go to the exactly-once file sink; request answers are written
   per micro-batch to a folder that a replayed batch rewrites identically.
 """
@@ -17,13 +17,14 @@ and no input row is counted or written twice:
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from heldout.operators.estimation import (TRIGRAM, assign_probabilities, class_statistics, deleted_estimate,
-                                          held_out_pairs, total_counts)
+                                          held_out_pairs, section_counts, total_counts)
 from heldout.operators.lookup import answer_requests
 from heldout.operators.ordering import rank_continuations
 from heldout.operators.records import bad_line_reasons
@@ -39,16 +40,6 @@ def _start(writer, trigger: dict | None) -> StreamingQuery:
     return writer.start()
 
 
-def running_half_counts(lines: DataFrame, stop_words: DataFrame | Iterable[str],
-                        seed: int = 42, by: Sequence[str] = CORPUS) -> DataFrame:
-    """Streaming running totals ``r0, r1`` per trigram of kept records with valid counts."""
-    records = split_records(lines, stop_words, seed, by).where(F.col("occurrences").isNotNull())
-    occ = F.col("occurrences")
-    return records.groupBy(*by, *TRIGRAM).agg(
-        F.sum(F.when(F.col("section") == 0, occ).otherwise(F.lit(0))).cast("bigint").alias("r0"),
-        F.sum(F.when(F.col("section") == 1, occ).otherwise(F.lit(0))).cast("bigint").alias("r1"))
-
-
 def _batch_folders(spark: SparkSession, folder: str) -> list[int]:
     """Batch ids of the completely written ``batch_id=<n>`` folders under ``folder`` (a metadata listing).
 
@@ -69,26 +60,21 @@ def _batch_folders(spark: SparkSession, folder: str) -> list[int]:
 
 
 def _history(spark: SparkSession, table_path: str, until: int | None = None) -> DataFrame | None:
-    """Half counts as written by the batches up to ``until``, with ``batch_id``: the last snapshot and later changes."""
-    snapshots, changes = ([b for b in _batch_folders(spark, f"{table_path}/{kind}") if until is None or b <= until]
-                          for kind in ("snapshots", "changes"))
-    last = snapshots[-1] if snapshots else -1
-    later = [b for b in changes if b > last]
-    parts = []
-    if snapshots:
-        parts.append(spark.read.parquet(f"{table_path}/snapshots/batch_id={last}").withColumn("batch_id", F.lit(last)))
-    if later:
-        parts.append(spark.read.option("basePath", f"{table_path}/changes")
-                     .parquet(*[f"{table_path}/changes/batch_id={b}" for b in later]))
-    if not parts:
+    """Half counts as written by the batches up to ``until``, to be summed: the last snapshot and later additions."""
+    snapshots, additions = ([b for b in _batch_folders(spark, f"{table_path}/{kind}") if until is None or b <= until]
+                            for kind in ("snapshots", "additions"))
+    last = snapshots[-1:]
+    folders = [f"{table_path}/snapshots/batch_id={b}" for b in last]
+    folders += [f"{table_path}/additions/batch_id={b}" for b in additions if not last or b > last[0]]
+    if not folders:
         return None
-    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    # Each folder is read by itself: their common parent would add batch_id as a column.
+    return reduce(DataFrame.unionByName, [spark.read.parquet(folder) for folder in folders])
 
 
-def _latest(history: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The last written half counts of every trigram."""
-    latest = history.groupBy(*by, *TRIGRAM).agg(F.max_by(F.struct("r0", "r1"), "batch_id").alias("_now"))
-    return latest.select(*by, *TRIGRAM, F.col("_now.r0").alias("r0"), F.col("_now.r1").alias("r1"))
+def _summed(history: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The half counts of every trigram over all that was added."""
+    return history.groupBy(*by, *TRIGRAM).agg(F.sum("r0").alias("r0"), F.sum("r1").alias("r1"))
 
 
 def current_counts(spark: SparkSession, table_path: str, by: Sequence[str] = CORPUS,
@@ -98,30 +84,35 @@ def current_counts(spark: SparkSession, table_path: str, by: Sequence[str] = COR
     if history is None:
         schema = ", ".join([f"{c} string" for c in [*by, *TRIGRAM]] + ["r0 bigint", "r1 bigint"])
         return total_counts(spark.createDataFrame([], schema))
-    return total_counts(_latest(history, by))
+    return total_counts(_summed(history, by))
 
 
-def _classes_after(spark: SparkSession, table_path: str, changed: DataFrame, batch_id: int,
+def _classes_after(spark: SparkSession, table_path: str, added: DataFrame, batch_id: int,
                    by: Sequence[str]) -> DataFrame:
-    """Class statistics after a batch that changed the trigrams ``changed``.
+    """Class statistics after a batch that added the half counts ``added``.
 
-    They are those after the batch before, without what the changed trigrams
+    They are those after the batch before, without what the trigrams of ``added``
     gave to them then, and with what they give now.  So the table of trigrams is
-    only searched for the changed ones.  All are counted anew if the batch before
+    only searched for those.  All are counted anew if the batch before
     left no statistics, as when publishing begins on a stream that already ran.
     """
     history = _history(spark, table_path, batch_id - 1)
-    if history is not None and batch_id - 1 not in _batch_folders(spark, f"{table_path}/classes"):
-        return class_statistics(held_out_pairs(current_counts(spark, table_path, by, batch_id), by), by)
-    now = class_statistics(held_out_pairs(changed, by), by)
     if history is None:
-        return now
+        return class_statistics(held_out_pairs(added, by), by)
+    if batch_id - 1 not in _batch_folders(spark, f"{table_path}/classes"):
+        return class_statistics(held_out_pairs(current_counts(spark, table_path, by, batch_id), by), by)
     keys = [*by, *TRIGRAM]
-    old = _latest(join_keys_null_safe(history, changed.select(*keys), keys, "left_semi"), by)
-    then = class_statistics(held_out_pairs(old, by), by)
-    then = then.select(*by, "r", *[(-F.col(c)).alias(c) for c in STATISTICS])
+    old = join_keys_null_safe(history, added.select(*keys), keys, "left_semi")
+    # Both states of a trigram come out of one grouping.
+    both = (old.withColumns({"b0": F.col("r0"), "b1": F.col("r1")})
+            .unionByName(added.withColumns({"b0": F.lit(0).cast("bigint"), "b1": F.lit(0).cast("bigint")}))
+            .groupBy(*keys).agg(*[F.sum(c).alias(c) for c in ("r0", "r1", "b0", "b1")]))
+    states = both.select(*by, F.expr("stack(2, 1, r0, r1, -1, b0, b1) AS (sign, r0, r1)"))
+    signed = [*by, "sign"]
+    changes = class_statistics(held_out_pairs(states, signed), signed)
+    changes = changes.select(*by, "r", *[(F.col("sign") * F.col(c)).alias(c) for c in STATISTICS])
     before = spark.read.parquet(f"{table_path}/classes/batch_id={batch_id - 1}")
-    sums = before.unionByName(now).unionByName(then).groupBy(*by, "r").agg(*[F.sum(c).alias(c) for c in STATISTICS])
+    sums = before.unionByName(changes).groupBy(*by, "r").agg(*[F.sum(c).alias(c) for c in STATISTICS])
     return sums.where("n0 + n1 > 0")
 
 
@@ -132,31 +123,32 @@ def start_section_counts(lines: DataFrame, stop_words: DataFrame | Iterable[str]
     """Count trigram half totals as lines arrive; optionally publish the model after each batch.
 
     ``lines`` is a streaming frame of raw n-gram lines; ``stop_words`` is
-    static.  Every batch writes the trigrams it changed to
-    ``<table>/changes/batch_id=<n>``; every ``compact_every`` batches the
+    static.  Every batch writes what it adds to each trigram to
+    ``<table>/additions/batch_id=<n>``; every ``compact_every`` batches the
     whole current table is also written to ``<table>/snapshots/batch_id=<n>``,
-    so readers never scan more than that many batches of changes.  With
+    so readers never scan more than that many batches of additions.  With
     ``publish_model`` every batch also writes the class statistics, which is all
     that :func:`published_model` needs beside the counts: a new batch may change
     every probability, but only through its class and the corpus size.
     """
     spark = lines.sparkSession
-    totals = running_half_counts(lines, stop_words, seed, by)
+    records = split_records(lines, stop_words, seed, by)
 
-    def publish(changed: DataFrame, batch_id: int) -> None:
-        written = f"{table_path}/changes/batch_id={batch_id}"
-        changed.write.mode("overwrite").parquet(written)
-        changed = spark.read.schema(changed.schema).parquet(written)
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        written = f"{table_path}/additions/batch_id={batch_id}"
+        added = section_counts(batch, by)
+        added.write.mode("overwrite").parquet(written)
+        added = spark.read.schema(added.schema).parquet(written)
         if compact_every > 0 and batch_id % compact_every == compact_every - 1:
             # A batch that is run again must not read the snapshot it may have begun to write.
-            history, rows = _history(spark, table_path, batch_id - 1), changed.withColumn("batch_id", F.lit(batch_id))
-            snapshot = _latest(rows if history is None else history.unionByName(rows), by)
+            history = _history(spark, table_path, batch_id - 1)
+            snapshot = added if history is None else _summed(history.unionByName(added), by)
             snapshot.write.mode("overwrite").parquet(f"{table_path}/snapshots/batch_id={batch_id}")
         if publish_model:
-            classes = _classes_after(spark, table_path, changed, batch_id, by)
+            classes = _classes_after(spark, table_path, added, batch_id, by)
             classes.coalesce(1).write.mode("overwrite").parquet(f"{table_path}/classes/batch_id={batch_id}")
 
-    writer = (totals.writeStream.outputMode("update")
+    writer = (records.writeStream.outputMode("append")
               .option("checkpointLocation", checkpoint_path)
               .foreachBatch(publish))
     return _start(writer, trigger)

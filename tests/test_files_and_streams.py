@@ -102,3 +102,22 @@ def test_published_model_follows_every_batch(spark, small_dir, scratch):
             got = stream.published_model(spark, f"{scratch}/counts")
             assert got.count() > 50
             assert sorted(map(tuple, got.select(want.columns).collect())) == sorted(map(tuple, want.collect()))
+
+
+def _count_in_batches(spark, scratch, batches, **options):
+    """Run the stream once for each batch of lines."""
+    stops = spark.createDataFrame([], "corpus string, word string")
+    schema = "line_id long, source_file string, value string"
+    for batch in batches:
+        rows = [(i, "corpus/en/a.seq", value) for i, value in enumerate(batch)]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{scratch}/source")
+        source = spark.readStream.schema(schema).parquet(f"{scratch}/source")
+        stream.start_section_counts(source, stops, f"{scratch}/counts", f"{scratch}/progress",
+                                    trigger={"availableNow": True}, **options).awaitTermination()
+
+
+def test_a_published_model_needs_no_state_between_batches(spark, scratch):
+    """The second batch moves one trigram to another class and leaves the other where it is."""
+    _count_in_batches(spark, scratch, [["a b c\t2000\t1", "a b d\t2000\t1"], ["a b c\t2000\t2"]], publish_model=True)
+    assert not os.path.exists(f"{scratch}/progress/state")
+    assert sorted((r.w3, r.r) for r in stream.published_model(spark, f"{scratch}/counts").collect()) == [("c", 3), ("d", 1)]
