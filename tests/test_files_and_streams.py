@@ -121,3 +121,11 @@ def test_a_published_model_needs_no_state_between_batches(spark, scratch):
     _count_in_batches(spark, scratch, [["a b c\t2000\t1", "a b d\t2000\t1"], ["a b c\t2000\t2"]], publish_model=True)
     assert not os.path.exists(f"{scratch}/progress/state")
     assert sorted((r.w3, r.r) for r in stream.published_model(spark, f"{scratch}/counts").collect()) == [("c", 3), ("d", 1)]
+
+
+def test_a_batch_writes_only_what_it_adds(spark, scratch):
+    """Repeated lines count each time, over a snapshot as well."""
+    _count_in_batches(spark, scratch, [["a b c\t2000\t5", "x y z\t2000\t1"], ["a b c\t2000\t2"], ["a b c\t2000\t2"]], compact_every=2)
+    added = [spark.read.parquet(f"{scratch}/counts/additions/batch_id={n}").collect() for n in range(3)]
+    assert [sorted((r.w3, r.r0 + r.r1) for r in rows) for rows in added] == [[("c", 5), ("z", 1)], [("c", 2)], [("c", 2)]]
+    assert sorted((r.w3, r.r) for r in stream.current_counts(spark, f"{scratch}/counts").collect()) == [("c", 9), ("z", 1)]
